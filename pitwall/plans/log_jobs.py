@@ -231,3 +231,64 @@ def traffic_by_hour(envelope: DataFrame) -> DataFrame:
 def topic_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log traffic per topic, partition and hour of broker time, repeats counted each time."""
     return traffic_by_hour(log(spark, data_dir))
+
+
+# Reference answers in DuckDB SQL over the tables registered as views by name; the
+# tests compare the jobs above with them.
+
+ROW_KEY_SQL = """
+SELECT topic, "partition", "offset",
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-8' || substr(h, 18, 3)
+       || '-' || substr(h, 21, 12) AS uuid
+FROM (SELECT *, md5(concat_ws(':', 'fleet', topic, "partition", "offset")) AS h FROM topic_log)
+"""
+
+TOPIC_FILTER_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_log
+WHERE topic IN (SELECT topic FROM subscriptions WHERE consumer_group = 'ingest')
+"""
+
+TOPIC_REPLAY_SQL = """
+SELECT "partition", "offset", value, "timestamp" FROM topic_log WHERE topic = 'fleet.telemetry.07'
+"""
+
+TOPIC_UNION_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_log
+WHERE topic = 'fleet.telemetry.00'
+UNION ALL
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_log
+WHERE topic = 'fleet.diagnostics'
+"""
+
+TOPIC_RETENTION_TRIM_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_log
+WHERE "timestamp" >= TIMESTAMPTZ '2026-04-12 00:00:00+00'
+"""
+
+ENVELOPE_REPEAT_ROWS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM topic_log
+GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log),
+     l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" > prev + 1
+"""
+
+TOPIC_VOLUME_BY_HOUR_SQL = """
+SELECT topic, "partition", make_timestamptz(CAST(floor(epoch_us("timestamp") / 3600000000) AS BIGINT) * 3600000000) AS hour,
+       count(*) AS records, CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS payload_bytes,
+       count(*) FILTER (WHERE value IS NULL) AS null_payloads
+FROM topic_log GROUP BY ALL
+"""
+
+DUPLICATE_PAYLOAD_GROUPS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, "timestamp"
+  FROM topic_log WHERE value IS NOT NULL AND octet_length(value) > 0
+)
+SELECT topic, value, count(*) AS copies, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM r GROUP BY topic, value HAVING count(*) >= 2
+"""

@@ -115,3 +115,59 @@ def telemetry_generate(
 ) -> DataFrame:
     """A repeatable load-test table for every registered device."""
     return generate(read_table(spark, data_dir, "devices"), ticks, seed, start, interval_s)
+
+
+# Reference answers in DuckDB SQL over the tables registered as views by name; the
+# tests compare the jobs above with them.
+
+_ISO = "strftime({} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')"
+
+
+def _num_sql(c: str) -> str:
+    return f"coalesce(CAST({c} AS VARCHAR), 'null')"
+
+
+_PAYLOAD_SQL = (
+    "'{\"id\":' || device_id || ',\"timestamp\":\"' || " + _ISO.format("reading_ts") + " || '\",\"rpm\":' || "
+    + _num_sql("rpm") + " || ',\"gear\":' || " + _num_sql("gear") + " || ',\"steer\":' || " + _num_sql("steer")
+    + " || ',\"throttle_position\":' || " + _num_sql("throttle_position") + " || ',\"Brake\":' || "
+    + _num_sql("brake") + " || ',\"tire_temps\":{\"front_left\":' || " + _num_sql("front_left_temp")
+    + " || ',\"front_right\":' || " + _num_sql("front_right_temp") + " || ',\"rear_left\":' || "
+    + _num_sql("rear_left_temp") + " || ',\"rear_right\":' || " + _num_sql("rear_right_temp") + " || '}}'"
+)
+
+_DISTINCT_READINGS = "(SELECT DISTINCT ON (reading_id) * FROM sim_readings)"
+
+JSON_ENCODE_SQL = f"SELECT reading_id, {_PAYLOAD_SQL} AS payload FROM {_DISTINCT_READINGS}"
+
+TIMESTAMP_FORMAT_SQL = f"SELECT reading_id, {_ISO.format('reading_ts')} AS \"timestamp\" FROM sim_readings"
+
+TOPIC_PUBLISH_SQL = f"""
+SELECT d.topic, CAST(0 AS INTEGER) AS "partition", r.reading_id AS "offset", encode(r.payload) AS value
+FROM (SELECT reading_id, device_id, {_PAYLOAD_SQL} AS payload FROM {_DISTINCT_READINGS}) r
+JOIN devices d ON d.device_id = r.device_id AND d.topic IS NOT NULL
+"""
+
+PUBLISH_INGEST_ROUNDTRIP_SQL = f"""
+SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-8' || substr(h, 18, 3)
+       || '-' || substr(h, 21, 12) AS uuid,
+       CAST(device_id AS INTEGER) AS id, brake, front_left_temp, front_right_temp, gear, rear_left_temp,
+       rear_right_temp, rpm, steer, throttle_position, {_ISO.format('reading_ts')} AS "timestamp"
+FROM (
+  SELECT r.*, md5('roundtrip:' || d.topic || ':0:' || r.reading_id) AS h
+  FROM {_DISTINCT_READINGS} r JOIN devices d ON d.device_id = r.device_id AND d.topic IS NOT NULL
+)
+"""
+
+
+def _draw_sql(channel: str, lo: int, hi: int) -> str:
+    h = f"CAST('0x' || substr(md5('7:' || device_id || ':' || tick || ':{channel}'), 1, 8) AS BIGINT)"
+    return f"CAST({lo} + {h} % {hi - lo + 1} AS INTEGER) AS {channel}"
+
+
+TELEMETRY_GENERATE_SQL = (
+    "SELECT CAST(device_id AS INTEGER) AS id, tick, "
+    "strftime(TIMESTAMP '2026-04-10 00:00:00' + tick * INTERVAL 5 SECOND, '%Y-%m-%dT%H:%M:%S.%fZ') AS \"timestamp\", "
+    + ", ".join(_draw_sql(c.column, c.lo, c.hi) for c in sorted(ALL_CHANNELS, key=lambda c: GENERATED_COLUMNS.index(c.column)))
+    + " FROM (SELECT DISTINCT device_id FROM devices) d CROSS JOIN (SELECT range AS tick FROM range(720)) t"
+)

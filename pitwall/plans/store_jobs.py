@@ -138,3 +138,58 @@ def table_reset(spark: SparkSession, data_dir: str, name: str = "telemetry.readi
     tables.reset_table(spark, name, root)
     tables.append(read_table(spark, data_dir, UPDATES), name)
     return tables.scan(spark, name, keyed=False)
+
+
+# Reference answers in DuckDB SQL over the tables registered as views by name; the
+# tests compare the jobs above with them.
+
+_COLS = ("uuid, id, brake, front_left_temp, front_right_temp, gear, rear_left_temp, rear_right_temp, "
+         "rpm, steer, throttle_position, \"timestamp\"")
+_WELL_FORMED = ("regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}Z') "
+                "AND try_strptime(\"timestamp\", '%Y-%m-%dT%H:%M:%S.%fZ') IS NOT NULL")
+
+TABLE_SCAN_SQL = f"SELECT {_COLS} FROM telemetry_store"
+
+DEVICE_HISTORY_LOOKUP_SQL = f"SELECT {_COLS} FROM telemetry_store WHERE id = 42"
+
+STORE_TIME_RANGE_LOOKUP_SQL = f"""
+SELECT {_COLS} FROM telemetry_store
+WHERE {_WELL_FORMED}
+  AND try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S.%fZ') >= TIMESTAMP '2026-04-05 00:00:00'
+  AND try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S.%fZ') < TIMESTAMP '2026-04-06 00:00:00'
+"""
+
+STORE_DEVICE_LATEST_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S.%fZ') DESC, uuid) AS rn
+  FROM telemetry_store WHERE id IS NOT NULL AND {_WELL_FORMED}
+) WHERE rn = 1
+"""
+
+STORE_EXPORT_BY_DAY_SQL = f"""
+SELECT {_COLS}, CASE WHEN {_WELL_FORMED} THEN substr("timestamp", 1, 10) ELSE 'unknown' END AS day
+FROM telemetry_store
+"""
+
+STORE_COMPACTION_SQL = f"""
+SELECT {_COLS}, written_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY written_at DESC) AS rn FROM store_updates
+) WHERE rn = 1
+"""
+
+TABLE_UPSERT_SQL = f"""
+WITH u AS (
+  SELECT {_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY written_at DESC) AS rn FROM store_updates
+  ) WHERE rn = 1
+)
+SELECT * FROM u
+UNION ALL
+SELECT {_COLS} FROM telemetry_store s WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.uuid = s.uuid)
+"""
+
+TABLE_APPEND_SQL = f"SELECT {_COLS} FROM telemetry_store UNION ALL SELECT {_COLS} FROM store_updates"
+
+TABLE_CREATE_SQL = TABLE_SCAN_SQL
+
+TABLE_RESET_SQL = f"SELECT {_COLS} FROM store_updates"

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.schemas import KEY_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA, table_ddl
+from pitwall.schemas import KEY_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA
 
 WRITTEN_AT = "_written_at"
 WRITER_ID = "_writer_id"
@@ -43,6 +43,18 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+def _ddl(fields) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in fields)
+
+
+def _register(spark: SparkSession, name: str, data_fields, location: str) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(data_fields)}, `{WRITTEN_AT}` TIMESTAMP, "
+        f"`{WRITER_ID}` STRING, `{BATCH_ID}` BIGINT) USING parquet "
+        f"PARTITIONED BY ({WRITER_ID}, {BATCH_ID}) LOCATION '{location}'"
+    )
+
+
 def create_table(spark: SparkSession, name: str, root: str, schema=TABLE_SCHEMA) -> None:
     """Create the namespace and the typed table unless they exist; never drops or empties.
 
@@ -53,14 +65,7 @@ def create_table(spark: SparkSession, name: str, root: str, schema=TABLE_SCHEMA)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
     if table_exists(spark, name):
         return
-    ddl = table_ddl() if schema is TABLE_SCHEMA else ", ".join(
-        f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, `{WRITTEN_AT}` TIMESTAMP, "
-        f"`{WRITER_ID}` STRING, `{BATCH_ID}` BIGINT) USING parquet "
-        f"PARTITIONED BY ({WRITER_ID}, {BATCH_ID}) LOCATION '{_generation(root)}'"
-    )
+    _register(spark, name, schema.fields, _generation(root))
 
 
 def reset_table(spark: SparkSession, name: str, root: str, schema=TABLE_SCHEMA) -> None:
@@ -138,8 +143,12 @@ def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str) -> str:
         .partitionBy(WRITER_ID, BATCH_ID)
         .parquet(target)
     )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(name)
+    # Swap generations: the table is external, so dropping it keeps every file; the
+    # new registration points at the new generation and recovers its partitions.
+    data_fields = [f for f in spark.table(name).schema.fields if f.name not in HIDDEN]
+    spark.sql(f"DROP TABLE {name}")
+    _register(spark, name, data_fields, target)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return target
 
 
