@@ -21,15 +21,20 @@ def uuid_from_hex(h: Column) -> Column:
     )
 
 
+def key_digest(log_id: str, topic="topic", partition="partition", offset="offset") -> Column:
+    """Lower-case hex MD5 of ``<log_id>:<topic>:<partition>:<offset>`` (decimal numbers)."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in (topic, partition, offset)]
+    text = F.concat_ws(":", F.lit(log_id), cols[0], cols[1].cast("string"), cols[2].cast("string"))
+    return F.md5(text)
+
+
 def row_key(log_id: str, topic="topic", partition="partition", offset="offset") -> Column:
     """UUID-shaped key from the MD5 of ``<log_id>:<topic>:<partition>:<offset>``.
 
     The same record always gets the same key, so replays and retried writes land
     on the rows they wrote before; one payload at two offsets gets two keys.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in (topic, partition, offset)]
-    text = F.concat_ws(":", F.lit(log_id), cols[0], cols[1].cast("string"), cols[2].cast("string"))
-    return uuid_from_hex(F.md5(text))
+    return uuid_from_hex(key_digest(log_id, topic, partition, offset))
 
 
 def random_key() -> Column:

@@ -59,31 +59,29 @@ def ingest(log: DataFrame, log_id: str | None = "fleet", keep=()) -> DataFrame:
 
     Nothing is filtered: a payload that cannot be parsed still yields its key and
     eleven nulls.  ``keep`` names envelope columns to carry along (for reports that
-    need the topic or broker time).
+    need the topic or broker time).  Three stacked projections make sure the
+    payload parse, the tire parse and the key digest are each evaluated once per row.
     """
-    staged = log.select(*keep, *[F.col(c) for c in ("value", "topic", "partition", "offset") if c not in keep])
-    parsed = staged.select(*keep, *[c for c in ("topic", "partition", "offset") if c not in keep],
-                           payload.parse_payload("value").alias("_p"))
-    tires = payload.parse_tires(F.col("_p.tire_temps"))
-    key = keys.random_key() if log_id is None else keys.row_key(log_id)
-    body = {
-        "uuid": key,
-        "id": F.col("_p.id"),
-        "brake": F.col("_p.Brake"),
-        "timestamp": F.col("_p.timestamp"),
-    }
-    for name in ("rpm", "gear", "steer", "throttle_position"):
-        body[name] = F.col(f"_p.{name}")
+    coords = [c for c in COORDINATES if c not in keep]
+    digest = F.expr("uuid()") if log_id is None else keys.key_digest(log_id)
+    parsed = log.select(*keep, *coords, payload.parse_payload("value").alias("_p"), digest.alias("_key_digest"))
+    key = F.col("_key_digest") if log_id is None else keys.uuid_from_hex(F.col("_key_digest"))
+    fields = parsed.select(
+        *keep, key.alias("uuid"), "_p.*", payload.parse_tires(F.col("_p.tire_temps")).alias("_t")
+    )
+    body = {"brake": F.col("`Brake`")}
     for corner in TIRE_CORNERS:
-        body[corner + TIRE_SUFFIX] = tires.getField(corner)
-    return parsed.select(*keep, *[body[c].alias(c) for c in TABLE_COLUMNS])
+        body[corner + TIRE_SUFFIX] = F.col("_t").getField(corner)
+    return fields.select(*keep, *[body.get(c, F.col(f"`{c}`")).alias(c) for c in TABLE_COLUMNS])
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per log record: exact repeats at the same (topic, partition, offset) collapse.
+def distinct_records(rows: DataFrame) -> DataFrame:
+    """One row per log record: exact repeats of a record collapse.
 
-    Rows equal in those coordinates are copies, so any one may be kept.  This is a
-    hash aggregate with a map-side partial step, so a record copied many times is
+    Rows equal in (topic, partition, offset) are copies, so their parsed rows are
+    equal in every column and a plain ``distinct`` over the row (keyed by the uuid,
+    which is a digest of the coordinates) removes the repeats.  It plans as a hash
+    aggregate with a map-side partial step, so a record copied many times is
     reduced before the shuffle.
     """
-    return log.dropDuplicates(list(COORDINATES))
+    return rows.distinct()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.timetext import reading_time
 from pitwall.operators.ingest import distinct_records, ingest
-from pitwall.schemas import COORDINATES, TABLE_COLUMNS
 from pitwall.sources.topic_log import keep_topics, read_log, subscribed_topics
 
 LOG_TABLE = "topic_log"
@@ -25,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic log of a data folder, read with the envelope schema."""
-    return read_log(spark, table_path(data_dir, LOG_TABLE))
+    """The topic log of a data folder, read with the envelope schema, spread over the cores."""
+    return read_log(spark, table_path(data_dir, LOG_TABLE), min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def subscribed_log(spark: SparkSession, data_dir: str, group: str = "ingest") -> DataFrame:
@@ -39,13 +38,12 @@ def ingest_log(envelope: DataFrame, log_id: str = "fleet", keep=()) -> DataFrame
     """Distinct records of an envelope DataFrame as keyed reading rows.
 
     ``keep`` names extra columns to carry (the broker time is available as
-    ``broker_time``).  Exact repeats of a record collapse after parsing, so the
-    shuffle carries compact typed rows rather than raw payloads.
+    ``broker_time``); they must be equal across copies of a record, as envelope
+    columns are.  Exact repeats collapse after parsing, so the shuffle carries
+    compact typed rows rather than raw payloads.
     """
     src = envelope.withColumnRenamed("timestamp", "broker_time")
-    carry = tuple(dict.fromkeys(COORDINATES + tuple(keep)))
-    rows = distinct_records(ingest(src, log_id, keep=carry))
-    return rows.select(*keep, *TABLE_COLUMNS)
+    return distinct_records(ingest(src, log_id, keep=tuple(keep)))
 
 
 def ingested(

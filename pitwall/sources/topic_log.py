@@ -18,12 +18,23 @@ from pitwall.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 MAX_INLINE_TOPICS = 10_000
 
 
-def read_log(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
-    """Read a topic log (a folder, or one file via ``file_glob`` on its folder) in batch."""
+def read_log(
+    spark: SparkSession, path: str, file_glob: str | None = None, min_partitions: int | None = None
+) -> DataFrame:
+    """Read a topic log (a folder, or one file via ``file_glob`` on its folder) in batch.
+
+    Parquet splits by row group, so a log written as one large row group is read by
+    a single task and every per-record step after it (decoding, JSON parsing) runs
+    on one core.  With ``min_partitions``, a log read in fewer splits than that is
+    spread round-robin first; a log of many files is left as it is (no shuffle).
+    """
     reader = spark.read.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    df = reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def read_log_stream(

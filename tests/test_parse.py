@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from pitwall.functions import payload
 from pitwall.operators.ingest import ingest
-from pitwall.plans.common import log
+from pitwall.plans.common import log, table_path
 from pitwall.schemas import TABLE_COLUMNS
+from pitwall.sources.topic_log import read_log
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 ENVELOPE = T.StructType(
@@ -192,7 +193,8 @@ def test_golden_row(spark):
 
 
 def test_ingest_is_one_narrow_stage(spark, sf001):
-    plan = ingest(log(spark, sf001), "fleet")._jdf.queryExecution().executedPlan().toString()
+    raw = read_log(spark, table_path(sf001, "topic_log"))
+    plan = ingest(raw, "fleet")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
