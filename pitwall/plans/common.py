@@ -34,23 +34,28 @@ def subscribed_log(spark: SparkSession, data_dir: str, group: str = "ingest") ->
     return keep_topics(log(spark, data_dir), subs)
 
 
-def ingest_log(envelope: DataFrame, log_id: str = "fleet", keep=()) -> DataFrame:
+def ingest_log(envelope: DataFrame, log_id: str = "fleet", keep=(), columns=None) -> DataFrame:
     """Distinct records of an envelope DataFrame as keyed reading rows.
 
     ``keep`` names extra columns to carry (the broker time is available as
     ``broker_time``); they must be equal across copies of a record, as envelope
     columns are.  Exact repeats collapse after parsing, so the shuffle carries
     compact typed rows rather than raw payloads.
+    With ``columns``, only the key and those reading columns are kept before the
+    repeats collapse, so a report shuffles just what it reads.
     """
     src = envelope.withColumnRenamed("timestamp", "broker_time")
-    return distinct_records(ingest(src, log_id, keep=tuple(keep)))
+    rows = ingest(src, log_id, keep=tuple(keep))
+    if columns is not None:
+        rows = rows.select(*keep, "uuid", *[c for c in columns if c != "uuid"])
+    return distinct_records(rows)
 
 
 def ingested(
-    spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest", keep=()
+    spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest", keep=(), columns=None
 ) -> DataFrame:
     """The rows batch ingest gives: one keyed reading row per subscribed log record."""
-    return ingest_log(subscribed_log(spark, data_dir, group), log_id, keep)
+    return ingest_log(subscribed_log(spark, data_dir, group), log_id, keep, columns)
 
 
 def timed(df: DataFrame, text: str = "timestamp", out: str = "reading_time") -> DataFrame:

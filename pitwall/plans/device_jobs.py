@@ -17,6 +17,7 @@ from pitwall.operators.ingest import ingest
 from pitwall.operators.sequence import previous_row, previous_value, running_max_from_start, trailing_mean
 from pitwall.plans.common import ingested, log, read_table, timed
 from pitwall.schemas import ALL_CHANNELS, TABLE_COLUMNS, TIRE_CHANNELS
+from pitwall.sources.workspace import materialize
 
 HOUR_US = 3600 * MICROS_PER_SECOND
 SESSION_GAP_S = 300
@@ -40,7 +41,8 @@ def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, channel means and maxima per device over all its ingested readings."""
-    rows = ingested(spark, data_dir).where(F.col("id").isNotNull())
+    cols = ["id", "rpm", "throttle_position", "brake"] + [c.column for c in TIRE_CHANNELS]
+    rows = ingested(spark, data_dir, columns=cols).where(F.col("id").isNotNull())
     hottest = F.greatest(*[F.col(c.column) for c in TIRE_CHANNELS])
     return rows.groupBy("id").agg(
         F.count("*").alias("readings"),
@@ -54,7 +56,7 @@ def device_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per device and minute of reading time (UTC) with rpm mean, top gear and brake."""
-    rows = timed(ingested(spark, data_dir))
+    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "rpm", "gear", "brake"]))
     return rows.groupBy("id", floor_to(F.col("reading_time"), 60).alias("minute")).agg(
         F.count("*").alias("readings"),
         F.avg("rpm").alias("avg_rpm"),
@@ -65,7 +67,7 @@ def device_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested records with a reading time and id, with ``lag`` = broker time minus reading time (s)."""
-    rows = timed(ingested(spark, data_dir, keep=("topic", "broker_time")))
+    rows = timed(ingested(spark, data_dir, keep=("topic", "broker_time"), columns=["id", "timestamp"]))
     return rows.withColumn("lag", lag_seconds(F.col("broker_time"), F.col("reading_time"))).withColumn(
         "lag_us", F.unix_micros("broker_time") - F.unix_micros("reading_time")
     )
@@ -84,7 +86,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: exact median arrival lag and the number of readings stamped in the future."""
-    lagged = arrival_lags(spark, data_dir)
+    lagged = materialize(arrival_lags(spark, data_dir).select("id", "lag_us"), "lags")
     med = exact_median(lagged, ["id"], "lag_us")
     ahead = lagged.groupBy("id").agg(F.sum((F.col("lag_us") < 0).cast("long")).alias("ahead_records"))
     return med.join(ahead, "id").select(
@@ -97,7 +99,8 @@ def device_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences longer than five minutes between consecutive distinct reading times of a device."""
-    times = timed(ingested(spark, data_dir)).select("id", F.unix_micros("reading_time").alias("_us")).distinct()
+    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp"]))
+    times = materialize(rows.select("id", F.unix_micros("reading_time").alias("_us")).distinct(), "times")
     prev = previous_value(times, ["id"], "_us", bucket_width=HOUR_US)
     gap_us = F.col("_us") - F.col("prev")
     return prev.where(gap_us > SESSION_GAP_S * MICROS_PER_SECOND).select(
@@ -110,7 +113,7 @@ def reading_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_S) -> DataFrame:
     """Split each device's timed rows into sessions separated by more than ``gap_seconds``."""
-    t = rows.select("id", "uuid", F.unix_micros("reading_time").alias("_us"))
+    t = materialize(rows.select("id", "uuid", F.unix_micros("reading_time").alias("_us")), "session_rows")
     prev = previous_row(t, ["id"], ["_us", "uuid"], ["_us"], _hour_bucket())
     starts = (F.col("prev__us").isNull()) | (F.col("_us") - F.col("prev__us") > gap_seconds * MICROS_PER_SECOND)
     marked = running_max_from_start(
@@ -126,13 +129,13 @@ def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_S) -> DataFrame:
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each device's readings, split by more than five minutes of silence."""
-    return sessions(timed(ingested(spark, data_dir)))
+    return sessions(timed(ingested(spark, data_dir, columns=["id", "timestamp"])))
 
 
 def gear_shift_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gear change in each device's reading sequence (ordered by reading time, then uuid)."""
-    rows = timed(ingested(spark, data_dir)).where(F.col("gear").isNotNull())
-    t = rows.select("id", "uuid", "gear", F.unix_micros("reading_time").alias("_us"))
+    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "gear"])).where(F.col("gear").isNotNull())
+    t = materialize(rows.select("id", "uuid", "gear", F.unix_micros("reading_time").alias("_us")), "gears")
     prev = previous_row(t, ["id"], ["_us", "uuid"], ["gear"], _hour_bucket())
     return prev.where(F.col("prev_gear").isNotNull() & (F.col("prev_gear") != F.col("gear"))).select(
         "uuid",
@@ -145,7 +148,8 @@ def gear_shift_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpm_moving_average(spark: SparkSession, data_dir: str, window_rows: int = 10) -> DataFrame:
     """Engine speed per device smoothed by a trailing average over the last ``window_rows`` readings."""
-    rows = timed(ingested(spark, data_dir)).select("id", "uuid", "rpm", F.unix_micros("reading_time").alias("_us"))
+    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "rpm"]))
+    rows = materialize(rows.select("id", "uuid", "rpm", F.unix_micros("reading_time").alias("_us")), "rpm_rows")
     avg = trailing_mean(rows, ["id"], ["_us", "uuid"], "rpm", window_rows, _hour_bucket(), "rpm_avg10")
     return avg.select("uuid", "id", F.timestamp_micros("_us").alias("reading_time"), "rpm_avg10")
 
@@ -168,7 +172,7 @@ def device_enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gear_usage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and gear: readings and their share of the device's readings with a gear."""
-    rows = ingested(spark, data_dir).where(F.col("id").isNotNull() & F.col("gear").isNotNull())
+    rows = ingested(spark, data_dir, columns=["id", "gear"]).where(F.col("id").isNotNull() & F.col("gear").isNotNull())
     counts = rows.groupBy("id", "gear").agg(F.count("*").alias("readings"))
     total = F.sum("readings").over(Window.partitionBy("id"))
     return counts.withColumn("share", F.col("readings") / total)
@@ -176,8 +180,8 @@ def gear_usage_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subscribed topic: rows and how many carry a usable value of each reading field."""
-    rows = ingested(spark, data_dir, keep=("topic",))
     fields = ["id", "brake", "rpm", "gear", "steer", "throttle_position", "timestamp", "front_left_temp"]
+    rows = ingested(spark, data_dir, keep=("topic",), columns=fields)
     return rows.groupBy("topic").agg(
         F.count("*").alias("rows"), *[F.count(f).alias(f + "_present") for f in fields]
     )
@@ -215,12 +219,12 @@ def range_violations(rows: DataFrame) -> DataFrame:
 
 def range_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingested values outside the generator's channel ranges, counted per channel."""
-    return range_violations(ingested(spark, data_dir))
+    return range_violations(ingested(spark, data_dir, columns=[c.column for c in ALL_CHANNELS]))
 
 
 def timestamp_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: well-formed, malformed and missing timestamp texts."""
-    rows = ingested(spark, data_dir).where(F.col("id").isNotNull())
+    rows = ingested(spark, data_dir, columns=["id", "timestamp"]).where(F.col("id").isNotNull())
     good = is_iso_micros(F.col("timestamp"))
     return rows.groupBy("id").agg(
         F.sum(good.cast("long")).alias("well_formed"),
@@ -234,7 +238,7 @@ def unknown_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts are taken per id first, so the anti join sees one row per id, not per reading.
     """
-    counts = ingested(spark, data_dir).where(F.col("id").isNotNull()).groupBy("id").agg(
+    counts = ingested(spark, data_dir, columns=["id"]).where(F.col("id").isNotNull()).groupBy("id").agg(
         F.count("*").alias("readings")
     )
     reg = read_table(spark, data_dir, "devices").select("device_id")
@@ -274,7 +278,7 @@ def sample_readings(spark: SparkSession, data_dir: str, fraction: float = 0.01,
 
 def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, approximate median and 95th percentile of rpm and throttle (mergeable sketches)."""
-    rows = ingested(spark, data_dir).where(F.col("id").isNotNull())
+    rows = ingested(spark, data_dir, columns=["id", "rpm", "throttle_position"]).where(F.col("id").isNotNull())
     rpm = F.percentile_approx("rpm", [0.5, 0.95], 10000)
     thr = F.percentile_approx("throttle_position", [0.5, 0.95], 10000)
     q = rows.groupBy("id").agg(rpm.alias("_r"), thr.alias("_t"))
@@ -289,7 +293,7 @@ def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per topic and broker hour (HyperLogLog++ sketches)."""
-    rows = ingested(spark, data_dir, keep=("topic", "broker_time")).where(F.col("id").isNotNull())
+    rows = ingested(spark, data_dir, keep=("topic", "broker_time"), columns=["id"]).where(F.col("id").isNotNull())
     return rows.groupBy("topic", floor_to(F.col("broker_time"), 3600).alias("hour")).agg(
         F.approx_count_distinct("id", 0.01).alias("devices")
     )
@@ -301,7 +305,7 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str, share: float = 0.01
     Counting per device is a partial aggregation, so exact counts cost no more than
     a sketch here; the total comes from the same counts through a scalar subquery.
     """
-    rows = ingested(spark, data_dir).where(F.col("id").isNotNull())
+    rows = ingested(spark, data_dir, columns=["id"]).where(F.col("id").isNotNull())
     counts = rows.groupBy("id").agg(F.count("*").alias("est_records"))
     total = counts.select(F.sum("est_records")).scalar()
     return counts.where(F.col("est_records") >= F.lit(share) * total)

@@ -28,3 +28,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Compute ``df`` once and cut its lineage, so a plan that reads it in several
+    branches does not recompute it (and a lost executor does not replay it).
+
+    Uses reliable checkpointing when the session has a checkpoint folder, else a
+    Parquet copy in a fresh folder under the work root.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
