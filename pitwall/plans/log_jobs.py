@@ -155,25 +155,26 @@ def unknown_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_payload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered more than once on a topic: copies, first and last broker time.
 
-    Exact repeats of one record collapse first; the grouping key is the topic and
-    the payload's MD5 plus length, so the shuffle carries digests, not payloads, and
-    the payload bytes are attached to the (few) groups found.
+    Exact repeats of one record collapse first.  Groups are found on the topic and
+    the payload's MD5 plus length, so the shuffle carries digests, not payloads;
+    the payload bytes are then fetched for the (few) repeated groups only, through
+    a semi join that adaptive execution broadcasts when the groups are few.
     """
     src = log(spark, data_dir).where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    records = src.dropDuplicates(list(COORDINATES)).select(
-        "topic", "timestamp", "value", F.md5("value").alias("_h"), F.octet_length("value").alias("_n")
-    )
-    return (
+    digest = [F.md5("value").alias("_h"), F.octet_length("value").alias("_n")]
+    records = src.select("topic", "partition", "offset", "timestamp", *digest).distinct()
+    groups = (
         records.groupBy("topic", "_h", "_n")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
-            F.first("value").alias("value"),
-        )
+        .agg(F.count("*").alias("copies"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
         .where(F.col("copies") >= 2)
-        .select("topic", "value", "copies", "first_seen", "last_seen")
     )
+    keys = ["topic", "_h", "_n"]
+    payloads = (
+        src.select("topic", "value", *digest)
+        .join(groups.select(*keys), on=keys, how="left_semi")
+        .dropDuplicates(keys)
+    )
+    return groups.join(payloads, on=keys).select("topic", "value", "copies", "first_seen", "last_seen")
 
 
 def envelope_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:

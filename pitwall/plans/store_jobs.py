@@ -74,7 +74,10 @@ def store_time_range_lookup(
 def export_by_day(rows: DataFrame, out_dir: str) -> None:
     """Write rows partitioned by reading day (``unknown`` when the time text is not well-formed)."""
     day = F.when(is_iso_micros(F.col("timestamp")), F.substring("timestamp", 1, 10)).otherwise(F.lit("unknown"))
-    rows.withColumn("day", day).write.mode("errorifexists").partitionBy("day").parquet(out_dir)
+    # Sorting inside each task (no shuffle) keeps one open file per day and clusters
+    # rows by device and time, so later lookups skip row groups.
+    rows.withColumn("day", day).sortWithinPartitions("day", "id", "timestamp") \
+        .write.mode("errorifexists").partitionBy("day").parquet(out_dir)
 
 
 def store_export_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +97,8 @@ def compact_writes(writes: DataFrame, key: str = "uuid", order: str = "written_a
 def store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact appended keyed writes to one current row per key, written to a new location."""
     out = out_dir or fresh_dir(spark, "compacted")
-    compact_writes(read_table(spark, data_dir, UPDATES)).write.mode("errorifexists").parquet(out)
+    compact_writes(read_table(spark, data_dir, UPDATES)).sortWithinPartitions("id", "timestamp") \
+        .write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select(*TABLE_COLUMNS, "written_at")
 
 

@@ -131,7 +131,11 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -
 
 
 def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str) -> str:
-    """Write ``rows`` as a new generation of the table and point the table at it."""
+    """Write ``rows`` as a new generation of the table and point the table at it.
+
+    Rows are sorted by device and time inside each task (no extra shuffle), so
+    device and time lookups on the new generation skip row groups.
+    """
     cols = _data_columns(spark, name)
     target = _generation(root)
     (
@@ -139,6 +143,7 @@ def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str) -> str:
         .withColumn(WRITTEN_AT, F.current_timestamp())
         .withColumn(WRITER_ID, F.lit(f"c{uuid.uuid4().hex[:16]}"))
         .withColumn(BATCH_ID, F.lit(0).cast("bigint"))
+        .sortWithinPartitions(*[c for c in ("id", "timestamp") if c in cols])
         .write.mode("overwrite")
         .partitionBy(WRITER_ID, BATCH_ID)
         .parquet(target)
