@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions import payload
+from pitwall.operators.ingest import ingest
 from pitwall.plans.common import ingest_log, ingested, subscribed_log
 from pitwall.schemas import COORDINATES, TABLE_COLUMNS
 from pitwall.sources import tables
@@ -88,5 +89,8 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str, log_id: str = "fle
 
 
 def ingest_messages(messages: DataFrame, log_id: str) -> DataFrame:
-    """Keyed reading rows for a DataFrame of messages (topic, partition, offset, value)."""
-    return ingest_log(messages, log_id)
+    """One keyed reading row per message of a DataFrame (topic, partition, offset, value).
+
+    Unlike log ingest, nothing collapses: each message given is one row.
+    """
+    return ingest(messages, log_id)
