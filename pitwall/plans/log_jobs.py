@@ -39,7 +39,11 @@ def json_parse_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def struct_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed payload fields as top-level columns beside the coordinates, tire_temps as a struct."""
+    """Parsed payload fields as top-level columns beside the coordinates, tire_temps as a struct.
+
+    The struct is null only when the payload is not a JSON object; an object without
+    (usable) tire temperatures gives a struct of four nulls.
+    """
     src = log(spark, data_dir).select(
         *COORDINATES, payload.is_json_object("value").alias("_obj"), payload.parse_payload("value").alias("_p")
     )
@@ -48,7 +52,8 @@ def struct_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.select(
         *COORDINATES,
         *[F.col(f"`{k}`") for k in WIRE_KEYS if k != "tire_temps"],
-        F.when(F.col("_obj"), F.col("tire_temps")).alias("tire_temps"),
+        F.when(F.col("_obj"), F.struct(*[F.col("tire_temps").getField(c).alias(c) for c in TIRE_CORNERS]))
+        .alias("tire_temps"),
     )
 
 
