@@ -20,10 +20,19 @@ def fresh_table(spark: SparkSession, prefix: str) -> tuple[str, str]:
     return f"{prefix}_{uuid.uuid4().hex[:12]}", fresh_dir(spark, prefix)
 
 
-def store(rows: DataFrame, name: str, root: str, writer_id: str = "batch", batch_id: int = 0) -> None:
-    """Create the keyed table if needed and write the rows as one idempotent batch."""
-    tables.create_table(rows.sparkSession, name, root)
+def store(rows: DataFrame, name: str, root: str, writer_id: str = "batch", batch_id: int = 0,
+          distinct_keys: bool = False) -> None:
+    """Create the keyed table if needed and write the rows as one idempotent batch.
+
+    With ``distinct_keys`` (each key once in ``rows``) a load into an empty table
+    marks the table's keys unique, so keyed scans need no aggregation.
+    """
+    spark = rows.sparkSession
+    tables.create_table(spark, name, root)
+    fresh = tables.is_empty(spark, name)
     tables.append(rows, name, writer_id=writer_id, batch_id=batch_id)
+    if distinct_keys and fresh:
+        tables.mark_unique(spark, name, True)
 
 
 def batch_ingest(
@@ -38,7 +47,7 @@ def batch_ingest(
     """
     if table is None:
         table, root = fresh_table(spark, "readings")
-    store(ingested(spark, data_dir, log_id, group), table, root)
+    store(ingested(spark, data_dir, log_id, group), table, root, distinct_keys=True)
     return tables.scan(spark, table, keyed=True)
 
 

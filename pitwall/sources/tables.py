@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from pitwall.schemas import KEY_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA
 
+# Table property: "true" while every key is known to appear once (a fresh batch
+# load or a compacted generation); any later append clears it.
+UNIQUE_KEYS = "pitwall.unique_keys"
+
 WRITTEN_AT = "_written_at"
 WRITER_ID = "_writer_id"
 BATCH_ID = "_batch_id"
@@ -86,6 +90,7 @@ def append(df: DataFrame, name: str, writer_id: str | None = None, batch_id: int
     writer id and is simply added.
     """
     spark = df.sparkSession
+    mark_unique(spark, name, False)
     cols = _data_columns(spark, name)
     missing = [c for c in cols if c not in df.columns]
     if missing:
@@ -108,15 +113,30 @@ def append(df: DataFrame, name: str, writer_id: str | None = None, batch_id: int
         spark.catalog.dropTempView(view)
 
 
+def mark_unique(spark: SparkSession, name: str, unique: bool) -> None:
+    """Record whether every key of the table is known to appear once."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{UNIQUE_KEYS}' = '{str(unique).lower()}')")
+
+
+def keys_unique(spark: SparkSession, name: str) -> bool:
+    props = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    return any(r["key"] == UNIQUE_KEYS and r["value"] == "true" for r in props)
+
+
+def is_empty(spark: SparkSession, name: str) -> bool:
+    return not spark.sql(f"SHOW PARTITIONS {name}").take(1)
+
+
 def scan(spark: SparkSession, name: str, keyed: bool = True, key: str = KEY_COLUMN) -> DataFrame:
     """Every stored row with its data columns; a keyed scan keeps the newest row per key.
 
     The keyed scan is one hash aggregation on the key with a map-side partial step,
-    so many versions of one key are reduced before the shuffle.
+    so many versions of one key are reduced before the shuffle.  A table whose keys
+    are known to be unique (a fresh load or a compacted generation) is read as it is.
     """
     t = spark.table(name)
     cols = [c for c in t.columns if c not in HIDDEN]
-    if not keyed:
+    if not keyed or keys_unique(spark, name):
         return t.select(*cols)
     return latest_per_key(t, key, [WRITTEN_AT, WRITER_ID, BATCH_ID], cols)
 
@@ -130,7 +150,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in cols])
 
 
-def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str) -> str:
+def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str, unique: bool = True) -> str:
     """Write ``rows`` as a new generation of the table and point the table at it.
 
     Rows are sorted by device and time inside each task (no extra shuffle), so
@@ -154,6 +174,7 @@ def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str) -> str:
     spark.sql(f"DROP TABLE {name}")
     _register(spark, name, data_fields, target)
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    mark_unique(spark, name, unique)
     return target
 
 
