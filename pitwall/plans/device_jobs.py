@@ -318,3 +318,37 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("records"), F.percentile_approx("lag", [0.5, 0.95, 0.99], 10000).alias("_q")
     )
     return q.select("topic", "records", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p95", "p99"))])
+
+
+def daily_summary(lagged: DataFrame) -> DataFrame:
+    """Per device and UTC reading day: readings, active minutes, mean rpm, hottest tire, late share.
+
+    Two partial aggregations: first per (device, day, minute), then per (device, day),
+    so the distinct-minute count never holds a device's rows in one task.
+    """
+    hottest = F.greatest(*[F.col(c.column) for c in TIRE_CHANNELS])
+    per_minute = lagged.groupBy(
+        "id", floor_to(F.col("reading_time"), 86400).alias("day"),
+        floor_to(F.col("reading_time"), 60).alias("_minute"),
+    ).agg(
+        F.count("*").alias("_n"),
+        F.sum("rpm").alias("_rpm_sum"),
+        F.count("rpm").alias("_rpm_n"),
+        F.max(hottest).alias("_hot"),
+        F.sum((F.col("lag") > LATE_AFTER_S).cast("long")).alias("_late"),
+    )
+    return per_minute.groupBy("id", "day").agg(
+        F.sum("_n").alias("readings"),
+        F.count("*").alias("active_minutes"),
+        (F.sum("_rpm_sum") / F.sum("_rpm_n")).alias("avg_rpm"),
+        F.max("_hot").alias("max_tire_temp"),
+        (F.sum("_late") / F.sum("_n")).alias("late_share"),
+    )
+
+
+def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily fleet report: one row per device and UTC day of reading time."""
+    cols = ["id", "timestamp", "rpm"] + [c.column for c in TIRE_CHANNELS]
+    rows = timed(ingested(spark, data_dir, keep=("broker_time",), columns=cols))
+    lagged = rows.withColumn("lag", lag_seconds(F.col("broker_time"), F.col("reading_time")))
+    return daily_summary(lagged)

@@ -23,7 +23,10 @@ def tick_sink(devices: DataFrame, out: str, ticks: int, seed: int, start: str, i
     tick as a literal (no join), and each tick is written to its own folder, replaced whole if the
     batch is retried.  Ticks past the last are ignored and signal completion.
     """
-    ids = devices.select(F.col("device_id").alias("id")).distinct().persist()
+    ids = devices.select(F.col("device_id").alias("id")).distinct()
+    # Few, full partitions: a tick is small, and every output file costs a commit.
+    slots = max(1, ids.count() // 250_000 + 1)
+    ids = ids.repartition(slots, "id").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The source emits one row per batch, numbered from 0, so batch n carries tick n.

@@ -194,3 +194,18 @@ def test_reconciliation_and_redelivery(spark, data):
     kept = ingest_jobs.redelivery_dedup(spark, data_dir).toPandas()
     assert kept["uuid"].is_unique and set(kept["uuid"]) <= set(rows["uuid"])
     assert len(kept) <= len(rows)
+
+
+def test_daily_summary(spark, data):
+    data_dir, rows = data
+    t = _timed(rows)
+    t["day"] = [x.replace(hour=0, minute=0, second=0, microsecond=0) for x in t["rt"]]
+    t["minute"] = [x.replace(second=0, microsecond=0) for x in t["rt"]]
+    t["late"] = [(b - a).total_seconds() > 60 for a, b in zip(t["rt"], t["broker_time"])]
+    got = {(r["id"], _naive(r["day"])): r for r in device_jobs.device_daily_summary(spark, data_dir).collect()}
+    assert len(got) == t.groupby(["id", "day"]).ngroups
+    for (dev, day), g in t.groupby(["id", "day"]):
+        r = got[(dev, day)]
+        assert r["readings"] == len(g) and r["active_minutes"] == g["minute"].nunique()
+        assert _close(r["late_share"], g["late"].mean())
+        assert _close(r["avg_rpm"], g["rpm"].mean() if g["rpm"].notna().any() else None)
