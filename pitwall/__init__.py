@@ -14,3 +14,5 @@ Packages:
 """
 
 from pitwall.schemas import ENVELOPE_SCHEMA, READING_COLUMNS, TABLE_SCHEMA
+
+__all__ = ["ENVELOPE_SCHEMA", "READING_COLUMNS", "TABLE_SCHEMA"]

@@ -7,16 +7,15 @@ and never shuffle.  The audits aggregate with map-side partial aggregation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import keys, payload
 from pitwall.functions.encode import audit_line
 from pitwall.functions.timetext import floor_to
 from pitwall.operators.ingest import flatten, parse, parse_nested, project
-from pitwall.plans.common import log, read_table, subscribed_log, table_path
+from pitwall.plans.common import log, subscribed_log
 from pitwall.schemas import COORDINATES, ENVELOPE_COLUMNS, TIRE_CORNERS, WIRE_KEYS
-from pitwall.sources.topic_log import keep_topics, read_log, subscribed_topics, write_log
+from pitwall.sources.topic_log import keep_topics, read_log, write_log
 from pitwall.sources.workspace import fresh_dir
 
 
