@@ -53,8 +53,11 @@ def is_valid_json(value="value") -> Column:
 
 
 def is_json_object(value="value") -> Column:
-    """True when the payload is valid JSON whose top-level value is an object."""
-    return is_valid_json(value) & F.ltrim(utf8_text(value), F.lit(" \t\r\n")).startswith("{")
+    """True when the payload is UTF-8 text holding one JSON object (repeated keys allowed).
+
+    Cut-off text, arrays, scalars and non-JSON text are not objects.
+    """
+    return F.coalesce(F.json_object_keys(utf8_text(value)).isNotNull(), F.lit(False))
 
 
 def reject_reason(value="value") -> Column:
@@ -71,15 +74,33 @@ def reject_reason(value="value") -> Column:
     )
 
 
+# A payload cut off inside its tire_temps value: an object or string left open at the end.
+CUT_IN_TIRES = r'(?s)^\s*\{.*"tire_temps"\s*:\s*(\{[^}]*|"([^"\\]|\\.)*)$'
+# Everything from the tire_temps key (and the comma before it) to the end.
+TIRES_TAIL = r'(?s)\s*,?\s*"tire_temps"\s*:.*$'
+
+
+def repair_cut_tires(text: Column) -> Column:
+    """Close a payload that was cut off inside ``tire_temps`` just before that key.
+
+    The fields sent before the tire temperatures are then kept and the tire fields
+    are null.  Only text that does not end in ``}`` is examined, so whole payloads
+    pass through at the cost of one character test.
+    """
+    cut = ~text.rlike(r"\}\s*$") & text.rlike(CUT_IN_TIRES)
+    return F.when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}"))).otherwise(text)
+
+
 def parse_payload(value="value") -> Column:
     """Permissive parse of the payload against the eight-field reading schema.
 
-    Keys are case-sensitive and unknown keys are ignored; a value that is not a JSON
-    integer in INT range nulls that field only.  ``tire_temps`` stays raw JSON text.
-    A payload that is null, not UTF-8 or not a JSON object gives a null struct or a
-    struct of nulls.
+    Keys are case-sensitive and unknown keys are ignored; a repeated key takes its
+    last value; a value that is not a JSON integer in INT range nulls that field
+    only.  ``tire_temps`` stays raw JSON text.  A payload that is null, not UTF-8 or
+    not a JSON object gives a null struct or a struct of nulls; one cut off inside
+    ``tire_temps`` keeps the fields before it.
     """
-    return F.from_json(utf8_text(value), PAYLOAD_SCHEMA, PERMISSIVE)
+    return F.from_json(repair_cut_tires(utf8_text(value)), PAYLOAD_SCHEMA, PERMISSIVE)
 
 
 def parse_tires(tire_text: Column) -> Column:

@@ -24,6 +24,14 @@ def raw(request, spark):
     return data_dir, rows, subs
 
 
+def _is_object(v):
+    """One JSON object, repeated keys allowed (the last one wins)."""
+    try:
+        return isinstance(json.loads(bytes(v).decode("utf-8")), dict)
+    except (TypeError, ValueError):
+        return False
+
+
 def _reason(v):
     if v is None:
         return "null"
@@ -79,7 +87,7 @@ def test_parse_stages_agree(spark, raw):
         n, f, e = nested[k], flat[k], expanded[k]
         assert [n["front_left"], n["rear_right"]] == [f["front_left_temp"], f["rear_right_temp"]]
         tires = e["tire_temps"]
-        assert (tires is None) == (not strict_valid(r["value"]) or not bytes(r["value"]).strip().startswith(b"{"))
+        assert (tires is None) == (not _is_object(r["value"]))
         if want is not None and tires is not None:
             assert [tires["front_left"], tires["front_right"]] == [want[2], want[3]]
     proj = log_jobs.output_projection(spark, data_dir)
@@ -107,7 +115,7 @@ def test_reconciliation_exact(spark, raw):
         if k not in p[1]:
             p[1].add(k)
             v = r["value"]
-            ok = strict_valid(v) and bytes(v).strip().startswith(b"{")
+            ok = _is_object(v)
             p[2] += 0 if ok else 1
         seen.add(r["topic"])
     got = {r["topic"]: (r["log_rows"], r["records"], r["ingested_rows"], r["unparsed"])

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pitwall.schemas import TABLE_COLUMNS
 from pitwall.sources.topic_log import read_log
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+# A payload cut off inside an open tire_temps object or string, and the tail to drop.
+CUT_IN_TIRES = re.compile(r'^\s*\{.*"tire_temps"\s*:\s*(\{[^}]*|"([^"\\]|\\.)*)$', re.S)
+TIRES_TAIL = re.compile(r'\s*,?\s*"tire_temps"\s*:.*$', re.S)
 ENVELOPE = T.StructType(
     [
         T.StructField("value", T.BinaryType()),
@@ -43,7 +47,13 @@ def model_row(raw):
     try:
         obj = json.loads(text, parse_constant=_nan)
     except ValueError:
-        return None
+        cut = CUT_IN_TIRES.match(text)
+        if text.rstrip().endswith("}") or not cut:
+            return None
+        try:
+            obj = json.loads(TIRES_TAIL.sub("", text) + "}", parse_constant=_nan)
+        except ValueError:
+            return None
     if not isinstance(obj, dict):
         return [None] * 11
     ts = obj.get("timestamp")
@@ -110,9 +120,10 @@ def test_ingest_matches_python_model(spark, folder):
     for r in rows:
         assert r["uuid"] == model_key("fleet", r["topic"], r["partition"], r["offset"])
         want = model_row(r["value"])
+        got = [r[c] for c in TABLE_COLUMNS[1:]]
         if want is None:
+            assert got == [None] * 11, bytes(r["value"])[:200]
             continue
-        got = [r[c] for c in TABLE_COLUMNS[1:]]
         assert got == want, (bytes(r["value"])[:200], got, want)
         checked += 1
     assert checked > 0.9 * len(rows)
@@ -159,6 +170,8 @@ EDGE_CASES = [
     (b"{'id':1}", {"id": 1}, False),
     (b'{"id":1,"rpm":', {}, False),
     (b'{"id":1,"tire_temps":{"front_left":', {"id": 1}, False),
+    (b'{"id":1,"gear":3,"tire_temps":{"front_left":5,"rear_', {"id": 1, "gear": 3}, False),
+    (b'{"id":1,"tire_temps":"{\\"front_left\\": 5', {"id": 1}, False),
     (b"not json", {}, False),
     (b"", {}, False),
     (None, {}, False),
