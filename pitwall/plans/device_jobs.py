@@ -15,7 +15,16 @@ from pitwall.functions.timetext import MICROS_PER_SECOND, floor_to, is_iso_micro
 from pitwall.operators.aggregates import exact_median, latest_row
 from pitwall.operators.ingest import ingest
 from pitwall.operators.sequence import previous_row, previous_value, running_max_from_start, trailing_mean
-from pitwall.plans.common import ingested, log, read_table, timed
+from pitwall.plans.common import (
+    INGESTED_ROWS_SQL,
+    READING_COLUMNS_SQL,
+    READING_US_SQL,
+    ingested,
+    log,
+    parsed_rows_sql,
+    read_table,
+    timed,
+)
 from pitwall.schemas import ALL_CHANNELS, TABLE_COLUMNS, TIRE_CHANNELS
 from pitwall.sources.workspace import materialize
 
@@ -352,3 +361,142 @@ def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = timed(ingested(spark, data_dir, keep=("broker_time",), columns=cols))
     lagged = rows.withColumn("lag", lag_seconds(F.col("broker_time"), F.col("reading_time")))
     return daily_summary(lagged)
+
+
+# Reference answers in DuckDB SQL over the tables registered as views by name; the
+# tests compare the jobs above with them.
+
+_ING = f"ing AS ({INGESTED_ROWS_SQL})"
+_TIMED = f"t AS (SELECT *, {READING_US_SQL} AS rus, epoch_us(broker_time) - ({READING_US_SQL}) AS lag_us FROM ing)"
+_OK = "rus IS NOT NULL AND id IS NOT NULL"
+_HOTTEST = "list_max([front_left_temp, front_right_temp, rear_left_temp, rear_right_temp])"
+
+DEVICE_LATEST_READING_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT {READING_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY rus DESC, uuid) AS rn FROM t WHERE {_OK}
+) WHERE rn = 1
+"""
+
+DEVICE_CHANNEL_STATS_SQL = f"""
+WITH {_ING}
+SELECT id, count(*) AS readings, avg(rpm) AS avg_rpm, max(rpm) AS max_rpm, avg(throttle_position) AS avg_throttle,
+       avg(brake) AS avg_brake, max({_HOTTEST}) AS max_tire_temp
+FROM ing WHERE id IS NOT NULL GROUP BY id
+"""
+
+DEVICE_MINUTE_STATS_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT id, make_timestamptz(rus - rus % 60000000) AS minute, count(*) AS readings, avg(rpm) AS avg_rpm,
+       max(gear) AS max_gear, max(brake) AS max_brake
+FROM t WHERE {_OK} GROUP BY id, rus - rus % 60000000
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT id, count(*) AS late_records, max(lag_us) / 1000000.0 AS max_lag_seconds
+FROM t WHERE {_OK} AND lag_us > 60000000 GROUP BY id
+"""
+
+DEVICE_CLOCK_OFFSET_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT id, count(*) AS records, quantile_cont(lag_us, 0.5) / 1000000.0 AS median_lag_seconds,
+       count(*) FILTER (WHERE lag_us < 0) AS ahead_records
+FROM t WHERE {_OK} GROUP BY id
+"""
+
+READING_INTERVAL_GAPS_SQL = f"""
+WITH {_ING}, {_TIMED},
+d AS (SELECT DISTINCT id, rus FROM t WHERE {_OK}),
+l AS (SELECT id, rus, lag(rus) OVER (PARTITION BY id ORDER BY rus) AS p FROM d)
+SELECT id, make_timestamptz(p) AS gap_start, make_timestamptz(rus) AS gap_end, (rus - p) / 1000000.0 AS gap_seconds
+FROM l WHERE rus - p > 300000000
+"""
+
+DEVICE_SESSIONS_SQL = f"""
+WITH {_ING}, {_TIMED},
+x AS (SELECT id, uuid, rus, lag(rus) OVER (PARTITION BY id ORDER BY rus, uuid) AS p FROM t WHERE {_OK}),
+y AS (SELECT *, sum(CASE WHEN p IS NULL OR rus - p > 300000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY id ORDER BY rus, uuid ROWS UNBOUNDED PRECEDING) AS s FROM x)
+SELECT id, make_timestamptz(min(rus)) AS session_start, make_timestamptz(max(rus)) AS session_end,
+       count(*) AS readings
+FROM y GROUP BY id, s
+"""
+
+GEAR_SHIFT_EVENTS_SQL = f"""
+WITH {_ING}, {_TIMED},
+g AS (SELECT uuid, id, rus, gear, lag(gear) OVER (PARTITION BY id ORDER BY rus, uuid) AS pg
+      FROM t WHERE {_OK} AND gear IS NOT NULL)
+SELECT uuid, id, make_timestamptz(rus) AS reading_time, pg AS from_gear, gear AS to_gear
+FROM g WHERE pg IS NOT NULL AND pg <> gear
+"""
+
+RPM_MOVING_AVERAGE_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT uuid, id, make_timestamptz(rus) AS reading_time,
+       avg(rpm) OVER (PARTITION BY id ORDER BY rus, uuid ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS rpm_avg10
+FROM t WHERE {_OK}
+"""
+
+DEVICE_ENRICHED_READINGS_SQL = f"""
+WITH {_ING}
+SELECT i.uuid, i.id, i.brake, i.front_left_temp, i.front_right_temp, i.gear, i.rear_left_temp,
+       i.rear_right_temp, i.rpm, i.steer, i.throttle_position, i."timestamp", d.team, d.label, d.firmware
+FROM ing i LEFT JOIN devices d ON d.device_id = i.id
+"""
+
+GEAR_USAGE_SHARE_SQL = f"""
+WITH {_ING},
+c AS (SELECT id, gear, count(*) AS readings FROM ing WHERE id IS NOT NULL AND gear IS NOT NULL GROUP BY id, gear)
+SELECT id, gear, readings, readings / sum(readings) OVER (PARTITION BY id) AS share FROM c
+"""
+
+PAYLOAD_FIELD_COVERAGE_SQL = f"""
+WITH {_ING}
+SELECT topic, count(*) AS "rows", count(id) AS id_present, count(brake) AS brake_present, count(rpm) AS rpm_present,
+       count(gear) AS gear_present, count(steer) AS steer_present,
+       count(throttle_position) AS throttle_position_present, count("timestamp") AS timestamp_present,
+       count(front_left_temp) AS front_left_temp_present
+FROM ing GROUP BY topic
+"""
+
+RANGE_VIOLATION_REPORT_SQL = f"WITH {_ING}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c.column}' AS channel, count(*) AS violations, min({c.column}) AS min_value, "
+    f"max({c.column}) AS max_value FROM ing WHERE {c.column} < {c.lo} OR {c.column} > {c.hi} HAVING count(*) > 0"
+    for c in ALL_CHANNELS
+)
+
+TIMESTAMP_FORMAT_CHECK_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT id, count(*) FILTER (WHERE rus IS NOT NULL) AS well_formed,
+       count(*) FILTER (WHERE "timestamp" IS NOT NULL AND rus IS NULL) AS malformed,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS missing
+FROM t WHERE id IS NOT NULL GROUP BY id
+"""
+
+UNKNOWN_DEVICE_MESSAGES_SQL = f"""
+WITH {_ING}
+SELECT id, count(*) AS readings FROM ing
+WHERE id IS NOT NULL AND id NOT IN (SELECT device_id FROM devices) GROUP BY id
+"""
+
+DEVICE_TOPIC_MISMATCH_SQL = f"""
+WITH p AS ({parsed_rows_sql('SELECT topic, "partition", "offset", value FROM topic_log', "fleet", extra=("topic",))})
+SELECT p.id, d.topic AS registered_topic, p.topic AS arrival_topic, count(*) AS messages
+FROM p JOIN devices d ON d.device_id = p.id AND d.topic IS NOT NULL AND d.topic <> p.topic
+GROUP BY p.id, d.topic, p.topic
+"""
+
+APPROX_HEAVY_DEVICES_SQL = f"""
+WITH {_ING},
+c AS (SELECT id, count(*) AS est_records FROM ing WHERE id IS NOT NULL GROUP BY id)
+SELECT id, est_records FROM c WHERE est_records >= 0.01 * (SELECT sum(est_records) FROM c)
+"""
+
+DEVICE_DAILY_SUMMARY_SQL = f"""
+WITH {_ING}, {_TIMED}
+SELECT id, make_timestamptz(rus - rus % 86400000000) AS day, count(*) AS readings,
+       count(DISTINCT rus - rus % 60000000) AS active_minutes, avg(rpm) AS avg_rpm,
+       max({_HOTTEST}) AS max_tire_temp, avg(CASE WHEN lag_us > 60000000 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM t WHERE {_OK} GROUP BY id, rus - rus % 86400000000
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import payload
 from pitwall.operators.ingest import ingest
-from pitwall.plans.common import ingest_log, ingested, subscribed_log
+from pitwall.plans.common import INGESTED_ROWS_SQL, READING_COLUMNS_SQL, ingest_log, ingested, subscribed_log
 from pitwall.schemas import COORDINATES, TABLE_COLUMNS
 from pitwall.sources import tables
 from pitwall.sources.workspace import fresh_dir
@@ -103,3 +103,33 @@ def ingest_messages(messages: DataFrame, log_id: str) -> DataFrame:
     Unlike log ingest, nothing collapses: each message given is one row.
     """
     return ingest(messages, log_id)
+
+
+# Reference answers in DuckDB SQL over the tables registered as views by name; the
+# tests compare the jobs above with them.
+
+BATCH_PREVIEW_SQL = f"SELECT {READING_COLUMNS_SQL} FROM ({INGESTED_ROWS_SQL}) ORDER BY uuid LIMIT 20"
+
+REDELIVERY_DEDUP_SQL = f"""
+WITH ing AS ({INGESTED_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY broker_time, "partition", "offset") AS rn
+      FROM ing WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT {READING_COLUMNS_SQL} FROM r WHERE rn = 1
+UNION ALL
+SELECT {READING_COLUMNS_SQL} FROM ing WHERE value IS NULL OR octet_length(value) = 0
+"""
+
+INGEST_RECONCILIATION_SQL = f"""
+WITH ing AS ({INGESTED_ROWS_SQL}),
+per_record AS (
+  SELECT topic, "partition", "offset", count(*) AS n FROM topic_log
+  WHERE topic IN (SELECT topic FROM subscriptions WHERE consumer_group = 'ingest')
+  GROUP BY topic, "partition", "offset"
+),
+log_side AS (SELECT topic, CAST(sum(n) AS BIGINT) AS log_rows, count(*) AS records FROM per_record GROUP BY topic),
+ing_side AS (SELECT topic, count(*) AS ingested_rows, count(*) FILTER (WHERE NOT _object) AS unparsed
+             FROM ing GROUP BY topic)
+SELECT l.topic, l.log_rows, l.records, coalesce(i.ingested_rows, 0) AS ingested_rows,
+       coalesce(i.unparsed, 0) AS unparsed
+FROM log_side l LEFT JOIN ing_side i ON i.topic = l.topic
+"""

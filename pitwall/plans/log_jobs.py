@@ -13,7 +13,7 @@ from pitwall.functions import keys, payload
 from pitwall.functions.encode import audit_line
 from pitwall.functions.timetext import floor_to
 from pitwall.operators.ingest import flatten, parse, parse_nested, project
-from pitwall.plans.common import log, subscribed_log
+from pitwall.plans.common import VALIDATED_LOG_SQL, log, parsed_rows_sql, subscribed_log
 from pitwall.schemas import COORDINATES, ENVELOPE_COLUMNS, TIRE_CORNERS, WIRE_KEYS
 from pitwall.sources.topic_log import keep_topics, read_log, write_log
 from pitwall.sources.workspace import fresh_dir
@@ -297,3 +297,51 @@ WITH r AS (
 SELECT topic, value, count(*) AS copies, min("timestamp") AS first_seen, max("timestamp") AS last_seen
 FROM r GROUP BY topic, value HAVING count(*) >= 2
 """
+
+_ALL_PARSED = parsed_rows_sql(
+    'SELECT topic, "partition", "offset", value FROM topic_log', "fleet", extra=("topic", '"partition"', '"offset"')
+)
+
+JSON_PARSE_NESTED_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN _object THEN front_left_temp END AS front_left, CASE WHEN _object THEN front_right_temp END AS front_right,
+       CASE WHEN _object THEN rear_left_temp END AS rear_left, CASE WHEN _object THEN rear_right_temp END AS rear_right
+FROM ({_ALL_PARSED})
+"""
+
+NESTED_FLATTEN_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN _object THEN front_left_temp END AS front_left_temp,
+       CASE WHEN _object THEN front_right_temp END AS front_right_temp,
+       CASE WHEN _object THEN rear_left_temp END AS rear_left_temp,
+       CASE WHEN _object THEN rear_right_temp END AS rear_right_temp
+FROM ({_ALL_PARSED})
+"""
+
+OUTPUT_PROJECTION_SQL = f"""
+SELECT id, brake, front_left_temp, front_right_temp, gear, rear_left_temp, rear_right_temp, rpm, steer,
+       throttle_position, "timestamp"
+FROM ({_ALL_PARSED})
+"""
+
+JSON_VALIDATE_SQL = f'SELECT topic, "partition", "offset", valid FROM ({VALIDATED_LOG_SQL})'
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATED_LOG_SQL}),
+r AS (
+  SELECT topic, CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty'
+                     WHEN _t IS NULL THEN 'not_utf8' WHEN NOT valid THEN 'not_json' END AS reason
+  FROM v
+)
+SELECT topic, reason, count(*) AS messages FROM r WHERE reason IS NOT NULL GROUP BY topic, reason
+"""
+
+UNKNOWN_KEY_PROFILE_SQL = """
+WITH v AS (SELECT topic, CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS t FROM topic_log),
+o AS (SELECT topic, t FROM v
+      WHERE CASE WHEN t IS NULL THEN FALSE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE FALSE END),
+k AS (SELECT topic, unnest(list_distinct(json_keys(t))) AS json_key FROM o)
+SELECT json_key, count(*) AS messages, count(DISTINCT topic) AS topics FROM k
+WHERE json_key NOT IN ('id', 'timestamp', 'rpm', 'gear', 'steer', 'throttle_position', 'Brake', 'tire_temps')
+GROUP BY json_key
+"""
