@@ -114,7 +114,9 @@ flat AS (
     max(CASE WHEN key = 'timestamp' THEN CASE WHEN ty = 'VARCHAR' THEN json_extract_string(v, '$')
                                               WHEN ty = 'NULL' THEN NULL ELSE CAST(v AS VARCHAR) END END) AS "timestamp",
     max(CASE WHEN key = 'tire_temps' THEN CASE WHEN ty = 'OBJECT' THEN CAST(v AS VARCHAR)
-                                               WHEN ty = 'VARCHAR' THEN json_extract_string(v, '$') END END) AS _tires
+                                               WHEN ty = 'VARCHAR' THEN json_extract_string(v, '$') END END) AS _tires,
+    max(CASE WHEN key = 'tire_temps' THEN CASE WHEN ty = 'VARCHAR' THEN json_extract_string(v, '$')
+                                               WHEN ty = 'NULL' THEN NULL ELSE CAST(v AS VARCHAR) END END) AS _tires_text
   FROM kv GROUP BY _rid
 ),
 tdoc AS (
@@ -135,7 +137,7 @@ SELECT {carry}d._object,
        substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-8' || substr(h, 18, 3)
        || '-' || substr(h, 21, 12) AS uuid,
        f.id, f.brake, t.front_left_temp, t.front_right_temp, f.gear, t.rear_left_temp, t.rear_right_temp,
-       f.rpm, f.steer, f.throttle_position, f."timestamp"
+       f.rpm, f.steer, f.throttle_position, f."timestamp", f._tires_text
 FROM (SELECT *, md5(concat_ws(':', '{log_id}', topic, "partition", "offset")) AS h FROM txt) s
 JOIN doc d ON d._rid = s._rid
 LEFT JOIN flat f ON f._rid = s._rid LEFT JOIN tires t ON t._rid = s._rid

@@ -302,6 +302,12 @@ _ALL_PARSED = parsed_rows_sql(
     'SELECT topic, "partition", "offset", value FROM topic_log', "fleet", extra=("topic", '"partition"', '"offset"')
 )
 
+JSON_PARSE_SQL = f"""
+SELECT topic, "partition", "offset", id, "timestamp", rpm, gear, steer, throttle_position, brake AS "Brake",
+       _tires_text AS tire_temps
+FROM ({_ALL_PARSED})
+"""
+
 JSON_PARSE_NESTED_SQL = f"""
 SELECT topic, "partition", "offset",
        CASE WHEN _object THEN front_left_temp END AS front_left, CASE WHEN _object THEN front_right_temp END AS front_right,
