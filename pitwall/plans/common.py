@@ -34,7 +34,7 @@ def subscribed_log(spark: SparkSession, data_dir: str, group: str = "ingest") ->
     return keep_topics(log(spark, data_dir), subs)
 
 
-def ingest_log(envelope: DataFrame, log_id: str = "fleet", keep=(), columns=None) -> DataFrame:
+def ingest_log(envelope: DataFrame, log_id: str = "fleet", keep=(), columns=None, collapse: bool = True) -> DataFrame:
     """Distinct records of an envelope DataFrame as keyed reading rows.
 
     ``keep`` names extra columns to carry (the broker time is available as
@@ -42,20 +42,23 @@ def ingest_log(envelope: DataFrame, log_id: str = "fleet", keep=(), columns=None
     columns are.  Exact repeats collapse after parsing, so the shuffle carries
     compact typed rows rather than raw payloads.
     With ``columns``, only the key and those reading columns are kept before the
-    repeats collapse, so a report shuffles just what it reads.
+    repeats collapse, so a report shuffles just what it reads.  ``collapse=False``
+    skips the collapse for reports that exact repeats cannot change (a latest row,
+    a set of distinct times), saving its shuffle.
     """
     src = envelope.withColumnRenamed("timestamp", "broker_time")
     rows = ingest(src, log_id, keep=tuple(keep))
     if columns is not None:
         rows = rows.select(*keep, "uuid", *[c for c in columns if c != "uuid"])
-    return distinct_records(rows)
+    return distinct_records(rows) if collapse else rows
 
 
 def ingested(
-    spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest", keep=(), columns=None
+    spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest", keep=(), columns=None,
+    collapse: bool = True,
 ) -> DataFrame:
     """The rows batch ingest gives: one keyed reading row per subscribed log record."""
-    return ingest_log(subscribed_log(spark, data_dir, group), log_id, keep, columns)
+    return ingest_log(subscribed_log(spark, data_dir, group), log_id, keep, columns, collapse)
 
 
 def timed(df: DataFrame, text: str = "timestamp", out: str = "reading_time") -> DataFrame:

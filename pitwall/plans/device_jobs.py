@@ -44,8 +44,12 @@ def latest_per_device(rows: DataFrame) -> DataFrame:
 
 
 def device_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent reading of every device (well-formed reading times only)."""
-    return latest_per_device(ingested(spark, data_dir))
+    """The most recent reading of every device (well-formed reading times only).
+
+    Exact repeats of a record are identical rows and cannot change the pick, so
+    they are not collapsed first.
+    """
+    return latest_per_device(ingested(spark, data_dir, collapse=False))
 
 
 def device_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def device_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences longer than five minutes between consecutive distinct reading times of a device."""
-    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp"]))
+    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp"], collapse=False))
     times = materialize(rows.select("id", F.unix_micros("reading_time").alias("_us")).distinct(), "times")
     prev = previous_value(times, ["id"], "_us", bucket_width=HOUR_US)
     gap_us = F.col("_us") - F.col("prev")
@@ -143,8 +147,13 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gear_shift_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gear change in each device's reading sequence (ordered by reading time, then uuid)."""
-    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "gear"])).where(F.col("gear").isNotNull())
-    t = materialize(rows.select("id", "uuid", "gear", F.unix_micros("reading_time").alias("_us")), "gears")
+    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "gear"], collapse=False))
+    # A repeat of a record is an identical row right next to it in the order, so it
+    # never differs from its predecessor and adds no event; no collapse is needed.
+    t = materialize(
+        rows.where(F.col("gear").isNotNull()).select("id", "uuid", "gear", F.unix_micros("reading_time").alias("_us")),
+        "gears",
+    )
     prev = previous_row(t, ["id"], ["_us", "uuid"], ["gear"], _hour_bucket())
     return prev.where(F.col("prev_gear").isNotNull() & (F.col("prev_gear") != F.col("gear"))).select(
         "uuid",
@@ -302,7 +311,8 @@ def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per topic and broker hour (HyperLogLog++ sketches)."""
-    rows = ingested(spark, data_dir, keep=("topic", "broker_time"), columns=["id"]).where(F.col("id").isNotNull())
+    rows = ingested(spark, data_dir, keep=("topic", "broker_time"), columns=["id"], collapse=False)
+    rows = rows.where(F.col("id").isNotNull())
     return rows.groupBy("topic", floor_to(F.col("broker_time"), 3600).alias("hour")).agg(
         F.approx_count_distinct("id", 0.01).alias("devices")
     )
