@@ -129,3 +129,21 @@ def trailing_mean(
     if extra:
         scored = scored.join(b.select(*keys, *order, *extra), on=[*keys, *order])
     return scored.drop(BUCKET, "_halo")
+
+
+def bucket_width(df: DataFrame, key: str, order: str, target_rows: int = 2_000_000, minimum: int = 1) -> int:
+    """A bucket width for ``order`` such that the busiest key averages about
+    ``target_rows`` rows per bucket.
+
+    One partial aggregation (rows per key, then their maximum, with the overall
+    range of ``order``) returns a single row to the driver.  Every key uses the
+    same width, so quieter keys simply have fewer rows per bucket; the per-bucket
+    summaries never exceed ``rows of the busiest key / target_rows`` rows per key.
+    """
+    per_key = df.groupBy(key).agg(F.count("*").alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    row = per_key.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
+    busiest, lo, hi = row[0], row[1], row[2]
+    if not busiest or lo is None:
+        return minimum
+    span = int(hi) - int(lo) + 1
+    return max(minimum, -(-span * target_rows // int(busiest)))

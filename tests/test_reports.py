@@ -209,3 +209,14 @@ def test_daily_summary(spark, data):
         assert r["readings"] == len(g) and r["active_minutes"] == g["minute"].nunique()
         assert _close(r["late_share"], g["late"].mean())
         assert _close(r["avg_rpm"], g["rpm"].mean() if g["rpm"].notna().any() else None)
+
+
+def test_small_buckets_give_the_same_reports(spark, data, monkeypatch):
+    data_dir, _ = data
+    jobs = (device_jobs.device_sessions, device_jobs.gear_shift_events, device_jobs.rpm_moving_average,
+            device_jobs.reading_interval_gaps)
+    whole = [sorted(map(tuple, j(spark, data_dir).collect())) for j in jobs]
+    monkeypatch.setattr(device_jobs, "ROWS_PER_BUCKET", 7)
+    split = [sorted(map(tuple, j(spark, data_dir).collect())) for j in jobs]
+    for a, b in zip(whole, split):
+        assert a == b

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pitwall.operators.aggregates import exact_median
-from pitwall.operators.sequence import previous_row, previous_value, running_max_from_start, trailing_mean
+from pitwall.operators.sequence import bucket_width, previous_row, previous_value, running_max_from_start, trailing_mean
 
 
 def _frame(spark, seed=5, n=600):
@@ -60,3 +60,12 @@ def test_previous_value_and_median(spark):
     med = {r["k"]: (r["n"], r["median"]) for r in exact_median(df, ["k"], "t", coarse=64).collect()}
     for k, g in pdf.groupby("k"):
         assert med[k] == (len(g), float(g["t"].median()))
+
+
+def test_bucket_width_bounds_the_busiest_key(spark):
+    rows = [(1, t) for t in range(0, 100_000, 10)] + [(2, t) for t in range(0, 100_000, 1000)]
+    df = spark.createDataFrame(rows, "k int, t long")
+    w = bucket_width(df, "k", "t", target_rows=1000)
+    per_bucket = df.where("k = 1").groupBy((F.col("t") / w).cast("long")).count().collect()
+    assert max(r["count"] for r in per_bucket) <= 1000
+    assert bucket_width(df.limit(0), "k", "t") == 1
