@@ -91,7 +91,7 @@ def message_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = out_dir or fresh_dir(spark, "message_log")
     # A NUL separator keeps payload line breaks inside their line.
-    message_lines(log(spark, data_dir)).write.mode("overwrite").option("lineSep", "\u0000").text(out)
+    message_lines(log(spark, data_dir)).write.mode("errorifexists").option("lineSep", "\u0000").text(out)
     return spark.read.option("lineSep", "\u0000").text(out).withColumnRenamed("value", "line")
 
 

@@ -164,7 +164,7 @@ def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str, unique:
         .withColumn(WRITER_ID, F.lit(f"c{uuid.uuid4().hex[:16]}"))
         .withColumn(BATCH_ID, F.lit(0).cast("bigint"))
         .sortWithinPartitions(*[c for c in ("id", "timestamp") if c in cols])
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(WRITER_ID, BATCH_ID)
         .parquet(target)
     )
