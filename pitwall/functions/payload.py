@@ -44,12 +44,20 @@ def utf8_text(value="value") -> Column:
 
 
 def is_valid_json(value="value") -> Column:
-    """True when the payload is non-null, valid UTF-8 and one JSON value of any shape.
-
-    Surrounding white space is allowed; empty, cut-off or non-JSON text, NaN and
-    objects with a repeated key are rejected.  Never null.
+    """True when the payload is non-null, valid UTF-8 and exactly one JSON value of any shape.
+
+    Surrounding white space is allowed; empty, cut-off or non-JSON text, NaN,
+    objects with a repeated key and text after a complete value are rejected.
+    ``try_parse_json`` alone stops after the first value, so the text is parsed
+    wrapped twice: as ``[text]``, which must hold exactly one element, and as
+    ``{"v": text}``.  Trailing text breaks one wrap or the other (an unbalanced
+    ``]`` ends the array early but breaks the object, and vice versa).  Never null.
     """
-    return F.coalesce(F.try_parse_json(utf8_text(value)).isNotNull(), F.lit(False))
+    text = utf8_text(value)
+    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one_value = F.json_array_length(F.to_json(as_array)) == 1
+    as_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(F.when(one_value, as_object.isNotNull()), F.lit(False))
 
 
 def is_json_object(value="value") -> Column:
