@@ -48,16 +48,21 @@ def is_valid_json(value="value") -> Column:
 
     Surrounding white space is allowed; empty, cut-off or non-JSON text, NaN,
     objects with a repeated key and text after a complete value are rejected.
-    ``try_parse_json`` alone stops after the first value, so the text is parsed
-    wrapped twice: as ``[text]``, which must hold exactly one element, and as
-    ``{"v": text}``.  Trailing text breaks one wrap or the other (an unbalanced
-    ``]`` ends the array early but breaks the object, and vice versa).  Never null.
+    ``try_parse_json`` alone stops after the first value, so the text is parsed as
+    ``[text]``, which must hold exactly one element.  That wrap can only be fooled
+    by an unbalanced ``]`` in the text, so text containing ``]`` is also parsed as
+    ``{"v": text}``, which such text breaks.  Never null.
     """
     text = utf8_text(value)
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = F.json_array_length(F.to_json(as_array)) == 1
-    as_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(F.when(one_value, as_object.isNotNull()), F.lit(False))
+    one_value = (
+        F.try_variant_get(as_array, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(as_array, "$[1]", "variant").isNull()
+    )
+    closed = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    )
+    return F.coalesce(one_value & closed, F.lit(False))
 
 
 def is_json_object(value="value") -> Column:
