@@ -13,7 +13,8 @@ from pitwall.schemas import PAYLOAD_SCHEMA, TIRE_CORNERS, TIRE_SCHEMA, TIRE_SUFF
 
 # Passing any option stops the optimizer from narrowing the JSON schema to the
 # selected fields, which would otherwise change results on malformed payloads.
-PERMISSIVE = {"mode": "PERMISSIVE"}
+# Single-quoted text is not JSON, so the reader's leniency for it is turned off.
+PERMISSIVE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def _col(c) -> Column:

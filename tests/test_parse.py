@@ -167,7 +167,8 @@ EDGE_CASES = [
     (b"null", {}, True),
     (b'{"id":1,"id":2}', {"id": 2}, False),
     (b'{"id":1,"rpm":NaN}', {"id": 1}, False),
-    (b"{'id':1}", {"id": 1}, False),
+    (b"{'id':1}", {}, False),
+    (b'{"id":1,"tire_temps":"{\'front_left\':5}"}', {"id": 1}, True),
     (b'{"id":1,"rpm":', {}, False),
     (b'{"id":1,"tire_temps":{"front_left":', {"id": 1}, False),
     (b'{"id":1,"gear":3,"tire_temps":{"front_left":5,"rear_', {"id": 1, "gear": 3}, False),
