@@ -94,15 +94,18 @@ CUT_IN_TIRES = r'(?s)^\s*\{.*"tire_temps"\s*:\s*(\{[^}]*|"([^"\\]|\\.)*)$'
 TIRES_TAIL = r'(?s)\s*,?\s*"tire_temps"\s*:.*$'
 
 
-def repair_cut_tires(text: Column) -> Column:
-    """Close a payload that was cut off inside ``tire_temps`` just before that key.
-
-    The fields sent before the tire temperatures are then kept and the tire fields
-    are null.  Only text that does not end in ``}`` is examined, so whole payloads
-    pass through at the cost of one character test.
+def object_text(text: Column) -> Column:
+    """The text to parse as the reading object, or null when it cannot be one.
+
+    Text ending in ``}`` is parsed as it is.  Text cut off inside ``tire_temps`` is
+    closed just before that key, so the fields sent before the tire temperatures
+    are kept.  Anything else (arrays, scalars, other cut-off text, text after a
+    complete object) is not a reading object.  Only a character test runs on
+    whole payloads.
     """
-    cut = ~text.rlike(r"\}\s*$") & text.rlike(CUT_IN_TIRES)
-    return F.when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}"))).otherwise(text)
+    whole = text.rlike(r"\}\s*$")
+    cut = text.rlike(CUT_IN_TIRES)
+    return F.when(whole, text).when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}")))
 
 
 def parse_payload(value="value") -> Column:
@@ -114,7 +117,7 @@ def parse_payload(value="value") -> Column:
     not a JSON object gives a null struct or a struct of nulls; one cut off inside
     ``tire_temps`` keeps the fields before it.
     """
-    return F.from_json(repair_cut_tires(utf8_text(value)), PAYLOAD_SCHEMA, PERMISSIVE)
+    return F.from_json(object_text(utf8_text(value)), PAYLOAD_SCHEMA, PERMISSIVE)
 
 
 def parse_tires(tire_text: Column) -> Column:

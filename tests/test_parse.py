@@ -178,8 +178,9 @@ EDGE_CASES = [
     (None, {}, False),
     (b"\xffA", {}, False),
     (b' \n{"id":3}\n ', {"id": 3}, True),
-    (b'{"id":1} tail', {"id": 1}, False),
+    (b'{"id":1} tail', {}, False),
     (b'{"id":1}{"id":2}', {"id": 1}, False),
+    (b'{"id":1} [2]', {}, False),
     (b'[1],[2', {}, False),
     (b'1},{"id":2', {}, False),
     (b'"x" "y"', {}, False),
