@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import device_jobs, ingest_jobs, log_jobs, publish_jobs
 from pitwall.plans.common import ingested, log
 from pitwall.sources import tables
+from pitwall.sources.topic_log import read_log_stream
 from pitwall.sources.workspace import fresh_dir
 from pitwall.streaming import generate, jobs
 from tests.compare import rows_of_spark
@@ -101,3 +102,27 @@ def test_generator_stream_equals_table_and_resumes(spark, sf001):
     got = generate.read_generated(spark, out)
     want = publish_jobs.generate(devices, 6, 7, "2026-04-10T00:00:00Z", 5)
     _same(got, want)
+
+
+def test_one_file_per_trigger_equals_batch(spark, sf001):
+    log_dir = fresh_dir(spark, "split_log")
+    log(spark, sf001).repartition(5).write.parquet(log_dir)
+    table, root = ingest_jobs.fresh_table(spark, "split")
+    tables.create_table(spark, table, root)
+    stream = read_log_stream(spark, log_dir, max_files_per_trigger=1)
+    q = jobs.start_ingest(stream, jobs.topics_of(spark, sf001, "ingest"), table, fresh_dir(spark, "ckpt"))
+    jobs.await_completion(q)
+    batches = spark.table(table).select("_batch_id").distinct().count()
+    assert batches >= 5
+    _same(tables.scan(spark, table), ingest_jobs.batch_ingest(spark, sf001))
+
+
+def test_random_keys_double_on_replay(spark, sf001):
+    table, root = ingest_jobs.fresh_table(spark, "random")
+    tables.create_table(spark, table, root)
+    topics = jobs.topics_of(spark, sf001, "ingest")
+    for _ in range(2):
+        q = jobs.start_ingest(jobs.log_stream(spark, sf001), topics, table, fresh_dir(spark, "ckpt"), log_id=None)
+        jobs.await_completion(q)
+    subscribed = log_jobs.topic_filter(spark, sf001).count()
+    assert tables.scan(spark, table).count() == 2 * subscribed
