@@ -126,3 +126,13 @@ def test_random_keys_double_on_replay(spark, sf001):
         jobs.await_completion(q)
     subscribed = log_jobs.topic_filter(spark, sf001).count()
     assert tables.scan(spark, table).count() == 2 * subscribed
+
+
+def test_ingest_health_accounts_for_every_record(spark, sf001):
+    health = jobs.stream_ingest_health(spark, sf001).collect()
+    assert health
+    assert sum(r["records"] for r in health) == log_jobs.topic_filter(spark, sf001).count()
+    assert sum(r["distinct_records"] for r in health) == ingest_jobs.batch_ingest(spark, sf001).count()
+    recon = ingest_jobs.ingest_reconciliation(spark, sf001).collect()
+    unparsed_records = sum(r["unparsed"] for r in recon)
+    assert sum(r["unparsed"] for r in health) >= unparsed_records
