@@ -6,7 +6,6 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.plans import device_jobs, ingest_jobs, log_jobs
 from pitwall.plans.common import ingested, log, read_table

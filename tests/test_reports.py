@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from pitwall.plans import device_jobs, ingest_jobs
-from pitwall.plans.common import ingested, log, read_table
+from pitwall.plans.common import ingested, read_table
 
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z$")
 
