@@ -44,17 +44,15 @@ def utf8_text(value="value") -> Column:
     return F.when(is_utf8(value), raw_text(value))
 
 
-def is_valid_json(value="value") -> Column:
-    """True when the payload is non-null, valid UTF-8 and exactly one JSON value of any shape.
+def one_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, white space around it allowed.
 
-    Surrounding white space is allowed; empty, cut-off or non-JSON text, NaN,
-    objects with a repeated key and text after a complete value are rejected.
     ``try_parse_json`` alone stops after the first value, so the text is parsed as
     ``[text]``, which must hold exactly one element.  That wrap can only be fooled
     by an unbalanced ``]`` in the text, so text containing ``]`` is also parsed as
-    ``{"v": text}``, which such text breaks.  Never null.
+    ``{"v": text}``, which such text breaks.  NaN and objects with a repeated key
+    are rejected.  Null for null text.
     """
-    text = utf8_text(value)
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     one_value = (
         F.try_variant_get(as_array, "$[0]", "variant").isNotNull()
@@ -63,7 +61,16 @@ def is_valid_json(value="value") -> Column:
     closed = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
         F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     )
-    return F.coalesce(one_value & closed, F.lit(False))
+    return F.when(text.isNotNull(), F.coalesce(one_value & closed, F.lit(False)))
+
+
+def is_valid_json(value="value") -> Column:
+    """True when the payload is non-null, valid UTF-8 and exactly one JSON value of any shape.
+
+    Empty, cut-off or non-JSON text, NaN, objects with a repeated key and text
+    after a complete value are rejected.  Never null.
+    """
+    return F.coalesce(one_json_value(utf8_text(value)), F.lit(False))
 
 
 def is_json_object(value="value") -> Column:
@@ -97,14 +104,15 @@ TIRES_TAIL = r'(?s)\s*,?\s*"tire_temps"\s*:.*$'
 def object_text(text: Column) -> Column:
     """The text to parse as the reading object, or null when it cannot be one.
 
-    Text ending in ``}`` is parsed as it is.  Text cut off inside ``tire_temps`` is
-    closed just before that key, so the fields sent before the tire temperatures
-    are kept.  Anything else (arrays, scalars, other cut-off text, text after a
-    complete object) is not a reading object.  Only a character test runs on
-    whole payloads.
+    Text ending in ``}`` is parsed as it is, unless it holds ``}`` directly followed
+    by ``{`` and is not one JSON value (two objects back to back).  Text cut off
+    inside ``tire_temps`` is closed just before that key, so the fields sent before
+    the tire temperatures are kept.  Anything else (arrays, scalars, other cut-off
+    text, text after a complete object) is not a reading object.  Whole payloads
+    pay for two character scans only.
     """
-    whole = text.rlike(r"\}\s*$")
-    cut = text.rlike(CUT_IN_TIRES)
+    whole = text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\{") | one_json_value(text))
+    cut = ~text.rlike(r"\}\s*$") & text.rlike(CUT_IN_TIRES)
     return F.when(whole, text).when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}")))
 
 

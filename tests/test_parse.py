@@ -178,7 +178,9 @@ EDGE_CASES = [
     (b"\xffA", {}, False),
     (b' \n{"id":3}\n ', {"id": 3}, True),
     (b'{"id":1} tail', {}, False),
-    (b'{"id":1}{"id":2}', {"id": 1}, False),
+    (b'{"id":1}{"id":2}', {}, False),
+    (b'{"id":1} \n {"id":2}', {}, False),
+    (b'{"id":1,"note":"a}{b"}', {"id": 1}, True),
     (b'{"id":1} [2]', {}, False),
     (b'[1],[2', {}, False),
     (b'1},{"id":2', {}, False),
