@@ -6,6 +6,8 @@ and never shuffle.  The audits aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,13 +88,13 @@ def message_lines(envelope: DataFrame) -> DataFrame:
 def message_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every record as an audit line to text files, then read the lines back.
 
-    Lines may hold line breaks of their own, so the files are read back whole-line
-    by the same writer's format: one text record per line written with ``lineSep``.
+    Payloads may hold line breaks, NUL or any other character, so each run closes its
+    lines with a mark of its own that no payload can foresee.
     """
     out = out_dir or fresh_dir(spark, "message_log")
-    # A NUL separator keeps payload line breaks inside their line.
-    message_lines(log(spark, data_dir)).write.mode("errorifexists").option("lineSep", "\u0000").text(out)
-    return spark.read.option("lineSep", "\u0000").text(out).withColumnRenamed("value", "line")
+    end = f"\n-- {uuid.uuid4().hex}\n"
+    message_lines(log(spark, data_dir)).write.mode("errorifexists").option("lineSep", end).text(out)
+    return spark.read.option("lineSep", end).text(out).withColumnRenamed("value", "line")
 
 
 def topic_filter(spark: SparkSession, data_dir: str, group: str = "ingest") -> DataFrame:

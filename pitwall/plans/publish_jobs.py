@@ -85,15 +85,15 @@ GENERATED_COLUMNS = ("id", "tick", "timestamp", "rpm", "gear", "steer", "throttl
                      "front_left_temp", "front_right_temp", "rear_left_temp", "rear_right_temp")
 
 
-def readings_for(ticks: DataFrame, seed: int, start: str, interval_s: int) -> DataFrame:
-    """Draw every channel for rows of (id, tick); values depend only on seed, id, tick and channel."""
+def reading_columns(seed: int, start: str, interval_s: int) -> list[Column]:
+    """Draws of every channel for rows of (id, tick); values depend only on seed, id, tick and channel."""
     start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
     ts = iso_from_micros(start_us + F.col("tick") * F.lit(interval_s * MICROS_PER_SECOND))
     chans = {c.column: draw(seed, F.col("id"), F.col("tick"), c.column, c.lo, c.hi).alias(c.column) for c in ALL_CHANNELS}
-    return ticks.select(
+    return [
         F.col("id").cast("int").alias("id"), F.col("tick").cast("long").alias("tick"), ts.alias("timestamp"),
         *[chans[c] for c in GENERATED_COLUMNS[3:]],
-    )
+    ]
 
 
 def generate(devices: DataFrame, ticks: int, seed: int, start: str, interval_s: int) -> DataFrame:
@@ -106,7 +106,7 @@ def generate(devices: DataFrame, ticks: int, seed: int, start: str, interval_s:
     slots = devices.sparkSession.sparkContext.defaultParallelism
     ids = devices.select(F.col("device_id").alias("id")).distinct().repartition(slots, "id")
     grid = ids.select("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks - 1).cast("long"))).alias("tick"))
-    return readings_for(grid, seed, start, interval_s)
+    return grid.select(*reading_columns(seed, start, interval_s))
 
 
 def telemetry_generate(

@@ -103,13 +103,14 @@ def store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _filled_table(spark: SparkSession, data_dir: str, name: str | None = None) -> tuple[str, str]:
-    """A keyed table loaded with the stored rows of the data folder."""
+    """A keyed table with the stored rows of the data folder; a table that exists already is left as it is."""
     if name is None:
         name, root = fresh_table(spark, "store")
     else:
         root = fresh_dir(spark, name.replace(".", "_"))
-    tables.reset_table(spark, name, root)
-    tables.append(stored_rows(spark, data_dir), name, writer_id="load", batch_id=0)
+    if not tables.table_exists(spark, name):
+        tables.create_table(spark, name, root)
+        tables.append(stored_rows(spark, data_dir), name, writer_id="load", batch_id=0)
     return name, root
 
 
@@ -136,9 +137,9 @@ def table_create(spark: SparkSession, data_dir: str, name: str = "telemetry.read
     return tables.scan(spark, name, keyed=False)
 
 
-def table_reset(spark: SparkSession, data_dir: str, name: str = "telemetry.readings") -> DataFrame:
-    """Drop and recreate the filled table empty, then load the update batch: only it remains."""
-    _, root = _filled_table(spark, data_dir, name)
+def table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and recreate a filled table of its own empty, then load the update batch: only it remains."""
+    name, root = _filled_table(spark, data_dir)
     tables.reset_table(spark, name, root)
     tables.append(read_table(spark, data_dir, UPDATES), name)
     return tables.scan(spark, name, keyed=False)

@@ -151,33 +151,40 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -
 
 
 def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str, unique: bool = True) -> str:
-    """Write ``rows`` as a new generation of the table and point the table at it.
+    """Write ``rows`` as a new generation that takes the place of the table's present batches.
+
+    The new files are added as one partition before the old partitions are dropped from
+    the catalog (their files stay), so the table exists at every moment, and a batch
+    written meanwhile is kept.  Until the old ones are dropped, a keyed scan already
+    returns the new rows, as they are newer.
 
     Rows are sorted by device and time inside each task (no extra shuffle), so
     device and time lookups on the new generation skip row groups.
     """
     cols = _data_columns(spark, name)
-    target = _generation(root)
+    target, writer = _generation(root), f"c{uuid.uuid4().hex[:16]}"
+    replaced = _partitions(spark, name)
     (
         rows.select(*cols)
         .withColumn(WRITTEN_AT, F.current_timestamp())
-        .withColumn(WRITER_ID, F.lit(f"c{uuid.uuid4().hex[:16]}"))
-        .withColumn(BATCH_ID, F.lit(0).cast("bigint"))
         .sortWithinPartitions(*[c for c in ("id", "timestamp") if c in cols])
         .write.mode("errorifexists")
-        .partitionBy(WRITER_ID, BATCH_ID)
         .parquet(target)
     )
-    # Swap generations: the table is external, so dropping it keeps every file; the
-    # new registration points at the new generation and recovers its partitions.
-    data_fields = [f for f in spark.table(name).schema.fields if f.name not in HIDDEN]
-    spark.sql(f"DROP TABLE {name}")
-    _register(spark, name, data_fields, target)
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    mark_unique(spark, name, unique)
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION ({WRITER_ID} = '{writer}', {BATCH_ID} = 0) LOCATION '{target}'")
+    if replaced:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(replaced)}")
+    mark_unique(spark, name, unique and len(_partitions(spark, name)) == 1)
     return target
 
 
+def _partitions(spark: SparkSession, name: str) -> list[str]:
+    """The table's batches as ``PARTITION (...)`` clauses."""
+    rows = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    values = [dict(part.split("=", 1) for part in r["partition"].split("/")) for r in rows]
+    return [f"PARTITION ({WRITER_ID} = '{v[WRITER_ID]}', {BATCH_ID} = {v[BATCH_ID]})" for v in values]
+
+
 def upsert(batch: DataFrame, name: str, root: str, order: str = "written_at", key: str = KEY_COLUMN) -> None:
     """Merge a batch of keyed rows so that each key holds its newest version.
 

@@ -17,29 +17,17 @@ from pitwall.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 # for row-group and partition pruning; longer lists fall back to a semi join.
 MAX_INLINE_TOPICS = 10_000
 
-# Only a log read in fewer splits than this is spread over the cores before parsing.
-SPREAD_BELOW_SPLITS = 8
 
-
-def read_log(
-    spark: SparkSession, path: str, file_glob: str | None = None, min_partitions: int | None = None
-) -> DataFrame:
+def read_log(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
     """Read a topic log (a folder, or one file via ``file_glob`` on its folder) in batch.
 
-    Parquet splits by row group, so a log written as one large row group is read by
-    a single task and every per-record step after it (decoding, JSON parsing) runs
-    on one core.  With ``min_partitions``, a log read in only a handful of splits
-    (fewer than ``SPREAD_BELOW_SPLITS``) is spread round-robin over that many
-    partitions first.  Any larger log is left as it is: a shuffle of the raw log
-    costs more than parsing it at its natural parallelism.
+    Parquet splits by row group, so a log is parsed by as many tasks as it has row
+    groups; producers should not write one large group.
     """
     reader = spark.read.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    df = reader.parquet(path).select(*ENVELOPE_COLUMNS)
-    if min_partitions and df.rdd.getNumPartitions() < min(min_partitions, SPREAD_BELOW_SPLITS):
-        df = df.repartition(min_partitions)
-    return df
+    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def read_log_stream(

@@ -3,38 +3,36 @@
 from __future__ import annotations
 
 import threading
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.common import read_table
-from pitwall.plans.publish_jobs import GENERATED_COLUMNS, readings_for
+from pitwall.plans.publish_jobs import GENERATED_COLUMNS, reading_columns
 from pitwall.sources.workspace import fresh_dir
 
 TICK_DIR = "_tick"
 
 
-def tick_sink(devices: DataFrame, out: str, ticks: int, seed: int, start: str, interval_s: int,
+def tick_sink(ids: DataFrame, out: str, ticks: int, seed: int, start: str, interval_s: int,
               finished: threading.Event):
     """``foreachBatch`` function drawing one tick of all devices per micro-batch.
 
-    Micro-batch n is tick n; the draws come from the (cached) device list with the
-    tick as a literal (no join), and each tick is written to its own folder, replaced whole if the
-    batch is retried.  Ticks past the last are ignored and signal completion.
+    Micro-batch n is tick n; the draws come from the device ids with the tick as a
+    literal (no join), and each tick is written to its own folder, replaced whole if the
+    batch is retried.  A micro-batch past the last tick fails instead of being committed,
+    so a later run with more ticks continues right after the last one.
     """
-    ids = devices.select(F.col("device_id").alias("id")).distinct()
-    # Few, full partitions: a tick is small, and every output file costs a commit.
-    slots = max(1, ids.count() // 250_000 + 1)
-    ids = ids.repartition(slots, "id").persist()
+    # The expressions are the same for every tick, so they are built once.
+    columns = reading_columns(seed, start, interval_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The source emits one row per batch, numbered from 0, so batch n carries tick n.
         tick = int(batch_id)
         if tick >= ticks:
             finished.set()
-            return
-        rows = readings_for(ids.withColumn("tick", F.lit(tick).cast("long")), seed, start, interval_s)
+            raise RuntimeError(f"tick {tick} is past the last")
+        rows = ids.select("id", F.lit(tick).cast("long").alias("tick")).select(*columns)
         rows.write.mode("overwrite").parquet(f"{out}/{TICK_DIR}={tick:06d}")
         if tick == ticks - 1:
             finished.set()
@@ -44,9 +42,10 @@ def tick_sink(devices: DataFrame, out: str, ticks: int, seed: int, start: str, i
 
 def run_generator(spark: SparkSession, devices: DataFrame, out: str, checkpoint: str, ticks: int = 720,
                   seed: int = 7, start: str = "2026-04-10T00:00:00Z", interval_s: int = 5,
-                  trigger_interval: str = "0 seconds", timeout_s: int = 1800) -> None:
+                  trigger_interval: str = "0 seconds") -> None:
     """Emit ticks until the last one is written; restarting on the same checkpoint continues at the next tick."""
     finished = threading.Event()
+    ids = devices.select(F.col("device_id").alias("id")).distinct().persist()
     source = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", 1)
@@ -56,19 +55,17 @@ def run_generator(spark: SparkSession, devices: DataFrame, out: str, checkpoint:
     q = (
         source.writeStream.option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger_interval)
-        .foreachBatch(tick_sink(devices, out, ticks, seed, start, interval_s, finished))
+        .foreachBatch(tick_sink(ids, out, ticks, seed, start, interval_s, finished))
         .start()
     )
-    deadline = time.monotonic() + timeout_s
     try:
         while not finished.is_set():
-            if q.exception() is not None:
+            if q.exception() is not None and not finished.is_set():
                 raise RuntimeError(str(q.exception()))
-            if time.monotonic() > deadline:
-                raise TimeoutError("generator stream did not reach its last tick in time")
             finished.wait(0.5)
     finally:
         q.stop()
+        ids.unpersist()
 
 
 def read_generated(spark: SparkSession, out: str) -> DataFrame:

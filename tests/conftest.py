@@ -45,3 +45,10 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(autouse=True)
+def no_shared_table(spark):
+    """Jobs leave an existing table as it is, so each test starts without the one that they name."""
+    yield
+    spark.sql("DROP TABLE IF EXISTS telemetry.readings")

@@ -136,3 +136,25 @@ def test_ingest_health_accounts_for_every_record(spark, sf001):
     recon = ingest_jobs.ingest_reconciliation(spark, sf001).collect()
     unparsed_records = sum(r["unparsed"] for r in recon)
     assert sum(r["unparsed"] for r in health) >= unparsed_records
+
+
+def test_records_count_in_whatever_order_files_arrive(spark, sf001, monkeypatch):
+    """One file per micro-batch, newest first, and every record of the last one a second time."""
+    folder = fresh_dir(spark, "shuffled_log")
+    rows = log(spark, sf001)
+    edges = [F.lit(x) for x in ("2026-04-10", "2026-04-11", "2026-04-12", "2026-04-13", "2027-01-01")]
+    parts = [rows.where((F.col("timestamp") >= a) & (F.col("timestamp") < b)) for a, b in zip(edges, edges[1:], strict=False)]
+    for part in [*reversed(parts), parts[-2]]:
+        part.coalesce(1).write.mode("append").parquet(folder)
+    assert sum(p.count() for p in parts) == rows.count()
+    once = jobs.stream_window_stats(spark, sf001)
+    monkeypatch.setattr(jobs, "log_stream", lambda spark, data_dir: read_log_stream(spark, folder, max_files_per_trigger=1))
+    _same(jobs.stream_window_stats(spark, sf001), once)
+    _same(jobs.stream_late_monitor(spark, sf001), device_jobs.late_arrival_report(spark, sf001))
+
+
+def test_audit_lines_keep_any_character(spark, sf001, monkeypatch):
+    rows = log(spark, sf001).limit(2).withColumn("value", F.lit("a\u0000b\nc").cast("binary"))
+    monkeypatch.setattr(log_jobs, "log", lambda spark, data_dir: rows)
+    lines = [r["line"] for r in log_jobs.message_log(spark, sf001).collect()]
+    assert len(lines) == 2 and all(line.endswith(": a\u0000b\nc") for line in lines)

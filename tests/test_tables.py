@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.common import read_table
 from pitwall.plans.ingest_jobs import fresh_table, store
-from pitwall.plans.store_jobs import stored_rows
+from pitwall.plans.store_jobs import stored_rows, table_create
 from pitwall.schemas import TABLE_COLUMNS
 from pitwall.sources import tables
+from pitwall.sources.workspace import fresh_dir
 from tests.compare import rows_of_spark
 
 
@@ -47,3 +48,29 @@ def test_keyed_scan_keeps_newest(spark):
     tables.append(rows.withColumn("id", F.col("id") + 10), name, writer_id="w", batch_id=1)
     got = {r["uuid"]: r["id"] for r in tables.scan(spark, name).collect()}
     assert got == {"k1": 11, "k2": 12}
+
+
+def test_create_leaves_an_existing_table_alone(spark, sf001):
+    tables.create_table(spark, "telemetry.readings", fresh_dir(spark, "own"))
+    own = stored_rows(spark, sf001).limit(3)
+    tables.append(own, "telemetry.readings", writer_id="own", batch_id=0)
+    before = rows_of_spark(tables.scan(spark, "telemetry.readings"))
+    assert rows_of_spark(table_create(spark, sf001)) == before
+
+
+def test_batch_written_during_a_compaction_is_kept(spark, sf001, monkeypatch):
+    name, root = fresh_table(spark, "busy")
+    rows = stored_rows(spark, sf001)
+    late = rows.limit(5).withColumn("uuid", F.concat(F.lit("late-"), "uuid"))
+    store(rows, name, root, distinct_keys=False)
+    listed = tables._partitions
+
+    def append_after_listing(spark, name):
+        found = listed(spark, name)
+        monkeypatch.setattr(tables, "_partitions", listed)
+        tables.append(late, name)
+        return found
+
+    monkeypatch.setattr(tables, "_partitions", append_after_listing)
+    tables.compact(spark, name, root)
+    assert rows_of_spark(tables.scan(spark, name)) == rows_of_spark(rows.union(late))
