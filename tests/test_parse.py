@@ -207,12 +207,12 @@ def test_edge_cases(spark):
 
 def test_golden_row(spark):
     # A reading in wire form, made up for the test.
-    wire = (b'{"id": 2, "timestamp": "2024-08-25T00:14:59.971164Z", "rpm": 7159, "gear": 6, "steer": -105, '
-            b'"throttle_position": 16, "Brake": 26, "tire_temps": {"front_left": 82, "front_right": 3, '
-            b'"rear_left": 42, "rear_right": 59}}')
+    wire = (b'{"id": 57, "timestamp": "2026-04-11T09:30:05.250000Z", "rpm": 8420, "gear": 4, "steer": 30, '
+            b'"throttle_position": 71, "Brake": 0, "tire_temps": {"front_left": 64, "front_right": 66, '
+            b'"rear_left": 70, "rear_right": 69}}')
     df = spark.createDataFrame([(wire, "telemetry2", 0, 7)], ENVELOPE)
     r = ingest(df, "fleet").collect()[0]
-    assert [r[c] for c in TABLE_COLUMNS[1:]] == [2, 26, 82, 3, 6, 42, 59, 7159, -105, 16, "2024-08-25T00:14:59.971164Z"]
+    assert [r[c] for c in TABLE_COLUMNS[1:]] == [57, 0, 64, 66, 4, 70, 69, 8420, 30, 71, "2026-04-11T09:30:05.250000Z"]
 
 
 def test_ingest_is_one_narrow_stage(spark, sf001):
