@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from pitwall.schemas import PAYLOAD_SCHEMA, TIRE_CORNERS, TIRE_SCHEMA, TIRE_SUFFIX
 
 # Passing any option stops the optimizer from narrowing the JSON schema to the
 # selected fields, which would otherwise change results on malformed payloads.
-# Single-quoted text is not JSON, so the reader's leniency for it is turned off.
-PERMISSIVE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Single-quoted text and NaN are not JSON, so the reader's leniency for them is turned off.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
@@ -73,12 +75,43 @@ def is_valid_json(value="value") -> Column:
     return F.coalesce(one_json_value(utf8_text(value)), F.lit(False))
 
 
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of ``schema`` when ``text`` is exactly one JSON object, else null.
+
+    The reader stops after the first complete value, so the text is parsed as
+    ``[text]``, where anything after the object is an error.  Only an object followed
+    by a comma or an unbalanced ``]`` could pass, so text with either after a brace must
+    also be readable as the value of a key.
+
+    The last of a repeated key counts even when its value is unusable: integer fields
+    are read as variants, which hold any value, and become null unless it is an integer
+    in INT range.
+    """
+    read = T.StructType(
+        [T.StructField(f.name, T.VariantType() if f.dataType == T.IntegerType() else f.dataType) for f in schema]
+    )
+
+    def typed(row: Column) -> Column:
+        fields = []
+        for f in schema:
+            value = row.getField(f.name)
+            if f.dataType == T.IntegerType():
+                value = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+            fields.append(value.alias(f.name))
+        return F.when(row.isNotNull(), F.struct(*fields))
+
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(read), STRICT)
+    as_member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = ~text.rlike(r"\}\s*[,\]]") | as_member.isNotNull()
+    return F.when(alone, F.get(F.transform(found, typed), F.lit(0)))
+
+
 def is_json_object(value="value") -> Column:
-    """True when the payload is UTF-8 text holding one JSON object (repeated keys allowed).
+    """True when the payload is UTF-8 text holding exactly one JSON object (repeated keys allowed).
 
-    Cut-off text, arrays, scalars and non-JSON text are not objects.
+    Cut-off text, arrays, scalars, text after the object and non-JSON text are not objects.
     """
-    return F.coalesce(F.json_object_keys(utf8_text(value)).isNotNull(), F.lit(False))
+    return one_object(utf8_text(value), T.StructType([T.StructField("id", T.StringType())])).isNotNull()
 
 
 def reject_reason(value="value") -> Column:
@@ -102,18 +135,13 @@ TIRES_TAIL = r'(?s)\s*,?\s*"tire_temps"\s*:.*$'
 
 
 def object_text(text: Column) -> Column:
-    """The text to parse as the reading object, or null when it cannot be one.
-
-    Text ending in ``}`` is parsed as it is, unless it holds ``}`` directly followed
-    by ``{`` and is not one JSON value (two objects back to back).  Text cut off
-    inside ``tire_temps`` is closed just before that key, so the fields sent before
-    the tire temperatures are kept.  Anything else (arrays, scalars, other cut-off
-    text, text after a complete object) is not a reading object.  Whole payloads
-    pay for two character scans only.
+    """The text to parse as the reading object.
+
+    Text cut off inside ``tire_temps`` is closed just before that key, so the fields
+    sent before the tire temperatures are kept.  Other text is parsed as it is.
     """
-    whole = text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\{") | one_json_value(text))
     cut = ~text.rlike(r"\}\s*$") & text.rlike(CUT_IN_TIRES)
-    return F.when(whole, text).when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}")))
+    return F.when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}"))).otherwise(text)
 
 
 def parse_payload(value="value") -> Column:
@@ -122,15 +150,15 @@ def parse_payload(value="value") -> Column:
     Keys are case-sensitive and unknown keys are ignored; a repeated key takes its
     last value; a value that is not a JSON integer in INT range nulls that field
     only.  ``tire_temps`` stays raw JSON text.  A payload that is null, not UTF-8 or
-    not a JSON object gives a null struct or a struct of nulls; one cut off inside
-    ``tire_temps`` keeps the fields before it.
+    not exactly one JSON object gives a null struct; one cut off inside ``tire_temps``
+    keeps the fields before it.
     """
-    return F.from_json(object_text(utf8_text(value)), PAYLOAD_SCHEMA, PERMISSIVE)
+    return one_object(object_text(utf8_text(value)), PAYLOAD_SCHEMA)
 
 
 def parse_tires(tire_text: Column) -> Column:
     """Parse the tire-temperature document, sent either as an object or as a string holding one."""
-    return F.from_json(tire_text, TIRE_SCHEMA, PERMISSIVE)
+    return one_object(tire_text, TIRE_SCHEMA)
 
 
 def flatten_tires(tires: Column, suffix: str = TIRE_SUFFIX) -> list[Column]:

@@ -32,7 +32,7 @@ def _int(v):
 
 
 def _nan(_):
-    return float("nan")
+    raise ValueError("NaN is not JSON")
 
 
 def model_row(raw):
@@ -165,7 +165,22 @@ EDGE_CASES = [
     (b"42", {}, True),
     (b"null", {}, True),
     (b'{"id":1,"id":2}', {"id": 2}, False),
-    (b'{"id":1,"rpm":NaN}', {"id": 1}, False),
+    (b'{"id":1,"rpm":NaN}', {}, False),
+    (b'{"id":1,"fuel":NaN}', {}, False),
+    (b'{"id":1,"rpm":7000}}', {}, False),
+    (b'{"id":1,"rpm":7000} x}', {}, False),
+    (b'{"id":1},{"id":2}', {}, False),
+    (b'{"id":1}],[{"id":2}', {}, False),
+    (b'{"id":1}] x', {}, False),
+    (b'{"id":1,"laps":[{"n":1},{"n":2}]}', {"id": 1}, True),
+    (b'{"id":1,"rpm":7000,"rpm":"bad"}', {"id": 1}, False),
+    (b'{"id":1,"rpm":7000,"rpm":null}', {"id": 1}, False),
+    (b'{"id":1,"rpm":{"a":1,"a":2},"gear":3}', {"id": 1, "gear": 3}, False),
+    (b'{"id":1,"rpm":[1,{"b":2}],"gear":3}', {"id": 1, "gear": 3}, True),
+    (b'{"id":1,"rpm":1e3,"gear":3}', {"id": 1, "gear": 3}, True),
+    (b'{"id":1,"tire_temps":"{\\"front_left\\":5} x"}', {"id": 1}, True),
+    (b'{"id":1,"tire_temps":"{\\"front_left\\":5}}"}', {"id": 1}, True),
+    (b'{"id":1,"tire_temps":{"front_left":5,"front_left":"hot","rear_left":4}}', {"id": 1, "rear_left_temp": 4}, False),
     (b"{'id':1}", {}, False),
     (b'{"id":1,"tire_temps":"{\'front_left\':5}"}', {"id": 1}, True),
     (b'{"id":1,"rpm":', {}, False),
@@ -190,10 +205,19 @@ EDGE_CASES = [
 ]
 
 
+def is_object(raw):
+    """Python's verdict on whether a payload is one JSON object; repeated keys are allowed."""
+    try:
+        return isinstance(json.loads((raw or b"").decode("utf-8"), parse_constant=_nan), dict)
+    except ValueError:
+        return False
+
+
 def test_edge_cases(spark):
     df = spark.createDataFrame([(p, "t", 0, i) for i, (p, _, _) in enumerate(EDGE_CASES)], ENVELOPE)
     out = ingest(df, "fleet", keep=("offset",)).join(
-        df.select("offset", payload.is_valid_json("value").alias("valid")), "offset"
+        df.select("offset", payload.is_valid_json("value").alias("valid"), payload.is_json_object("value").alias("object")),
+        "offset",
     )
     got = {r["offset"]: r for r in out.collect()}
     assert len(got) == len(EDGE_CASES)
@@ -202,6 +226,7 @@ def test_edge_cases(spark):
         non_null = {c: r[c] for c in TABLE_COLUMNS[1:] if r[c] is not None}
         assert non_null == want, (EDGE_CASES[i][0], non_null)
         assert r["valid"] is valid, EDGE_CASES[i][0]
+        assert r["object"] is is_object(EDGE_CASES[i][0]), EDGE_CASES[i][0]
         assert r["uuid"] == model_key("fleet", "t", 0, i)
 
 
