@@ -100,10 +100,14 @@ def one_object(text: Column, schema: T.StructType) -> Column:
             fields.append(value.alias(f.name))
         return F.when(row.isNotNull(), F.struct(*fields))
 
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(read), STRICT)
-    as_member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = ~text.rlike(r"\}\s*[,\]]") | as_member.isNotNull()
-    return F.when(alone, F.get(F.transform(found, typed), F.lit(0)))
+    def parsed(text: Column) -> Column:
+        found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(read), STRICT)
+        as_member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        alone = ~text.rlike(r"\}\s*[,\]]") | as_member.isNotNull()
+        return F.when(alone, F.get(F.transform(found, typed), F.lit(0)))
+
+    # The text is used three times; as the element of an array it is computed once.
+    return F.get(F.transform(F.array(text), parsed), F.lit(0))
 
 
 def is_json_object(value="value") -> Column:

@@ -2,8 +2,9 @@
 bounded when one key holds a large share of the rows.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task.  Here
-rows are windowed per ``(key, bucket)``, where the bucket is a fixed-width slice of
-the ordering value (an hour of reading time, a range of offsets).  What a bucket
+rows are windowed per ``(key, bucket)``, where the bucket is a slice of the ordering
+value: a range of offsets, or a range that holds a bounded number of the key's rows
+(:func:`with_slices`).  What a bucket
 needs from earlier buckets (the last row, the last few rows, a running value) is
 taken from a per-bucket summary, which holds one or a few rows per bucket and is
 small next to the data.  Results are exact: the same as one window over the key.
@@ -15,18 +16,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+SLICE = "_slice"
+# Quantiles taken of a busy key's rows; a slice is bounded by one step of them at least.
+QUANTILES = 1024
 
 
-def _bucket_of(order: Column, width: int) -> Column:
-    return F.floor(order / F.lit(width)).cast("long")
+def with_slices(df: DataFrame, key: str, order: str, target_rows: int = 2_000_000) -> DataFrame:
+    """Add ``_slice``, which cuts each key's rows along ``order`` into parts of about ``target_rows``.
 
+    Only keys with more rows than that are cut, at quantiles of their own rows, so neither
+    outliers nor bursts of any key change how many rows a slice holds.  Rows with equal
+    ``order`` share a slice.  The cut points number about one per ``target_rows`` rows of ``df``.
+    """
+    busy = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > target_rows)
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    cuts = df.select(key, order).join(busy, key).groupBy(key, "_n").agg(
+        F.percentile_approx(order, shares, 10 * QUANTILES).alias("_q")
+    )
+    step = F.greatest(F.lit(1), F.floor(F.lit(QUANTILES * target_rows) / F.col("_n")))
+    cuts = cuts.select(key, F.filter("_q", lambda _, i: (i + 1) % step == 0).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
+    return df.join(cuts, key, "left").withColumn(
+        SLICE, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(below)
+    ).drop("_cuts")
 
-def previous_value(df: DataFrame, keys: list[str], order: str, bucket_width: int, out: str = "prev") -> DataFrame:
+
+def previous_value(df: DataFrame, keys: list[str], order: str, bucket: Column, out: str = "prev") -> DataFrame:
     """Add the previous value of a numeric ``order`` column within each key (null for the first).
 
-    Rows are expected to be distinct in (keys, order).
+    Rows are expected to be distinct in (keys, order), and ``bucket`` to be non-decreasing in ``order``.
     """
-    b = df.withColumn(BUCKET, _bucket_of(F.col(order), bucket_width))
+    b = df.withColumn(BUCKET, bucket)
     w = Window.partitionBy(*keys, BUCKET).orderBy(order)
     local = b.withColumn("_lag", F.lag(order).over(w))
     edges = b.groupBy(*keys, BUCKET).agg(F.max(order).alias("_bmax"))
@@ -125,25 +145,7 @@ def trailing_mean(
     allrows = main.unionByName(halo_rows)
     fw = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(-back, Window.currentRow)
     scored = allrows.withColumn(out, F.avg(value).over(fw)).where(~F.col("_halo"))
-    extra = [c for c in df.columns if c not in set(keys) | set(order) | {value}]
+    extra = [c for c in df.columns if c not in set(keys) | set(order) | {value, SLICE}]
     if extra:
         scored = scored.join(b.select(*keys, *order, *extra), on=[*keys, *order])
     return scored.drop(BUCKET, "_halo")
-
-
-def bucket_width(df: DataFrame, key: str, order: str, target_rows: int = 2_000_000, minimum: int = 1) -> int:
-    """A bucket width for ``order`` such that the busiest key averages about
-    ``target_rows`` rows per bucket.
-
-    One partial aggregation (rows per key, then their maximum, with the overall
-    range of ``order``) returns a single row to the driver.  Every key uses the
-    same width, so quieter keys simply have fewer rows per bucket; the per-bucket
-    summaries never exceed ``rows of the busiest key / target_rows`` rows per key.
-    """
-    per_key = df.groupBy(key).agg(F.count("*").alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    row = per_key.agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first()
-    busiest, lo, hi = row[0], row[1], row[2]
-    if not busiest or lo is None:
-        return minimum
-    span = int(hi) - int(lo) + 1
-    return max(minimum, -(-span * target_rows // int(busiest)))

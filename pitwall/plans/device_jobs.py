@@ -2,8 +2,7 @@
 
 All start from the rows batch ingest gives (one keyed row per subscribed log
 record).  Aggregations use map-side partial aggregation; order-dependent reports
-use the bucketed sequence operators with a bucket width sized from the busiest
-device, so a device that sends a large share of the readings is still split
+use the bucketed sequence operators on slices of bounded row counts, so a device that sends a large share of the readings is still split
 over many tasks of bounded size.
 """
 
@@ -16,11 +15,12 @@ from pitwall.functions.timetext import MICROS_PER_SECOND, floor_to, is_iso_micro
 from pitwall.operators.aggregates import exact_median, latest_row
 from pitwall.operators.ingest import ingest
 from pitwall.operators.sequence import (
-    bucket_width,
+    SLICE,
     previous_row,
     previous_value,
     running_max_from_start,
     trailing_mean,
+    with_slices,
 )
 from pitwall.plans.common import (
     INGESTED_ROWS_SQL,
@@ -36,18 +36,12 @@ from pitwall.schemas import ALL_CHANNELS, TABLE_COLUMNS, TIRE_CHANNELS
 from pitwall.sources.workspace import materialize
 
 HOUR_US = 3600 * MICROS_PER_SECOND
-# Average rows of the busiest device per window task in the order-dependent reports.
+# About how many rows of a device one window holds in the order-dependent reports.
 ROWS_PER_BUCKET = 2_000_000
 SESSION_GAP_S = 300
 LATE_AFTER_S = 60
 
 
-def _bucket(t: DataFrame, us_col: str = "_us"):
-    """Reading-time buckets sized so the busiest device averages a bounded row count per bucket."""
-    width = bucket_width(t, "id", us_col, target_rows=ROWS_PER_BUCKET)
-    return F.floor(F.col(us_col) / F.lit(width)).cast("long")
-
-
 def latest_per_device(rows: DataFrame) -> DataFrame:
     """Each device's row with the greatest reading time, ties to the smallest uuid."""
     t = timed(rows)
@@ -125,7 +119,7 @@ def reading_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences longer than five minutes between consecutive distinct reading times of a device."""
     rows = timed(ingested(spark, data_dir, columns=["id", "timestamp"], collapse=False))
     times = materialize(rows.select("id", F.unix_micros("reading_time").alias("_us")).distinct(), "times")
-    prev = previous_value(times, ["id"], "_us", bucket_width=bucket_width(times, "id", "_us", ROWS_PER_BUCKET))
+    prev = previous_value(with_slices(times, "id", "_us", ROWS_PER_BUCKET), ["id"], "_us", F.col(SLICE))
     gap_us = F.col("_us") - F.col("prev")
     return prev.where(gap_us > SESSION_GAP_S * MICROS_PER_SECOND).select(
         "id",
@@ -138,10 +132,10 @@ def reading_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_S) -> DataFrame:
     """Split each device's timed rows into sessions separated by more than ``gap_seconds``."""
     t = materialize(rows.select("id", "uuid", F.unix_micros("reading_time").alias("_us")), "session_rows")
-    bucket = _bucket(t)
-    prev = previous_row(t, ["id"], ["_us", "uuid"], ["_us"], bucket)
+    sliced = with_slices(t, "id", "_us", ROWS_PER_BUCKET)
+    prev = previous_row(sliced, ["id"], ["_us", "uuid"], ["_us"], F.col(SLICE))
     starts = (F.col("prev__us").isNull()) | (F.col("_us") - F.col("prev__us") > gap_seconds * MICROS_PER_SECOND)
-    marked = running_max_from_start(prev, ["id"], ["_us", "uuid"], F.when(starts, F.col("_us")), bucket, "_start")
+    marked = running_max_from_start(prev, ["id"], ["_us", "uuid"], F.when(starts, F.col("_us")), F.col(SLICE), "_start")
     return marked.groupBy("id", "_start").agg(F.max("_us").alias("_end"), F.count("*").alias("readings")).select(
         "id",
         F.timestamp_micros("_start").alias("session_start"),
@@ -164,7 +158,7 @@ def gear_shift_events(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.where(F.col("gear").isNotNull()).select("id", "uuid", "gear", F.unix_micros("reading_time").alias("_us")),
         "gears",
     )
-    prev = previous_row(t, ["id"], ["_us", "uuid"], ["gear"], _bucket(t))
+    prev = previous_row(with_slices(t, "id", "_us", ROWS_PER_BUCKET), ["id"], ["_us", "uuid"], ["gear"], F.col(SLICE))
     return prev.where(F.col("prev_gear").isNotNull() & (F.col("prev_gear") != F.col("gear"))).select(
         "uuid",
         "id",
@@ -178,7 +172,8 @@ def rpm_moving_average(spark: SparkSession, data_dir: str, window_rows: int = 10
     """Engine speed per device smoothed by a trailing average over the last ``window_rows`` readings."""
     rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "rpm"]))
     rows = materialize(rows.select("id", "uuid", "rpm", F.unix_micros("reading_time").alias("_us")), "rpm_rows")
-    avg = trailing_mean(rows, ["id"], ["_us", "uuid"], "rpm", window_rows, _bucket(rows), "rpm_avg10")
+    sliced = with_slices(rows, "id", "_us", ROWS_PER_BUCKET)
+    avg = trailing_mean(sliced, ["id"], ["_us", "uuid"], "rpm", window_rows, F.col(SLICE), "rpm_avg10")
     return avg.select("uuid", "id", F.timestamp_micros("_us").alias("reading_time"), "rpm_avg10")
 
 

@@ -203,7 +203,7 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from pitwall.operators.sequence import previous_value
 
     offsets = log(spark, data_dir).select("topic", "partition", "offset").distinct()
-    prev = previous_value(offsets, ["topic", "partition"], "offset", bucket_width=1 << 20)
+    prev = previous_value(offsets, ["topic", "partition"], "offset", F.shiftright("offset", 20))
     return (
         prev.where(F.col("prev").isNotNull() & (F.col("offset") > F.col("prev") + 1))
         .select(

@@ -6,7 +6,16 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pitwall.operators.aggregates import exact_median
-from pitwall.operators.sequence import bucket_width, previous_row, previous_value, running_max_from_start, trailing_mean
+from pitwall.operators.sequence import (
+    SLICE,
+    previous_row,
+    previous_value,
+    running_max_from_start,
+    trailing_mean,
+    with_slices,
+)
+from pitwall.plans import device_jobs
+from tests.compare import rows_of_spark
 
 
 def _frame(spark, seed=5, n=600):
@@ -52,7 +61,7 @@ def test_previous_row_and_running_max(spark):
 def test_previous_value_and_median(spark):
     df, pdf = _frame(spark, seed=13)
     d = df.select("k", "t").distinct()
-    got = {(r["k"], r["t"]): r["prev"] for r in previous_value(d, ["k"], "t", bucket_width=17).collect()}
+    got = {(r["k"], r["t"]): r["prev"] for r in previous_value(d, ["k"], "t", F.floor(F.col("t") / 17)).collect()}
     for k, g in pdf.groupby("k"):
         ts = sorted(set(g["t"]))
         for a, b in zip([None] + ts, ts):
@@ -62,10 +71,23 @@ def test_previous_value_and_median(spark):
         assert med[k] == (len(g), float(g["t"].median()))
 
 
-def test_bucket_width_bounds_the_busiest_key(spark):
-    rows = [(1, t) for t in range(0, 100_000, 10)] + [(2, t) for t in range(0, 100_000, 1000)]
-    df = spark.createDataFrame(rows, "k int, t long")
-    w = bucket_width(df, "k", "t", target_rows=1000)
-    per_bucket = df.where("k = 1").groupBy((F.col("t") / w).cast("long")).count().collect()
-    assert max(r["count"] for r in per_bucket) <= 1000
-    assert bucket_width(df.limit(0), "k", "t") == 1
+def test_slices_hold_few_rows_whatever_the_clocks_say(spark):
+    # A steady device, a burst within a hundredth of its range and one stamp far in the past.
+    times = [-10**9, *range(0, 1_000_000, 100), *range(500_000, 510_000)]
+    rows = [(1, t) for t in times] + [(2, t) for t in range(0, 100_000, 1000)]
+    sliced = with_slices(spark.createDataFrame(rows, "k int, t long"), "k", "t", target_rows=1000)
+    parts = sliced.groupBy("k", SLICE).agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+    found = sorted((r["k"], r[SLICE], r["n"], r["lo"], r["hi"]) for r in parts.collect())
+    assert sum(n for _, _, n, _, _ in found) == len(rows)
+    assert max(n for _, _, n, _, _ in found) <= 1100
+    assert len([k for k, *_ in found if k == 2]) == 1
+    for (k, _, _, _, hi), (next_k, _, _, lo, _) in zip(found, found[1:], strict=False):
+        assert k != next_k or hi < lo
+
+
+def test_device_reports_are_the_same_for_any_slice_size(spark, sf001, monkeypatch):
+    reports = [device_jobs.device_sessions, device_jobs.gear_shift_events, device_jobs.rpm_moving_average,
+               device_jobs.reading_interval_gaps]
+    whole = [rows_of_spark(report(spark, sf001)) for report in reports]
+    monkeypatch.setattr(device_jobs, "ROWS_PER_BUCKET", 20)
+    assert [rows_of_spark(report(spark, sf001)) for report in reports] == whole
