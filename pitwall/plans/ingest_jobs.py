@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions import payload
+from pitwall.functions import keys, payload
 from pitwall.operators.ingest import ingest
 from pitwall.plans.common import INGESTED_ROWS_SQL, READING_COLUMNS_SQL, ingest_log, ingested, subscribed_log
 from pitwall.schemas import COORDINATES, TABLE_COLUMNS
@@ -51,9 +51,16 @@ def batch_ingest(
     return tables.scan(spark, table, keyed=True)
 
 
-def batch_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """The first ``rows`` ingested rows by uuid, planned as a top-k (no full sort)."""
-    return ingested(spark, data_dir).orderBy("uuid").limit(rows)
+def batch_preview(spark: SparkSession, data_dir: str, rows: int = 20, log_id: str = "fleet") -> DataFrame:
+    """The first ``rows`` ingested rows by uuid.
+
+    The keys follow from the record coordinates, so the smallest keys are found without
+    reading payloads, and only their records are parsed.
+    """
+    log = subscribed_log(spark, data_dir)
+    keyed = log.withColumn("_key", keys.row_key(log_id))
+    first = keyed.select("_key").distinct().orderBy("_key").limit(rows)
+    return ingest_log(keyed.join(first, "_key", "left_semi").select(*log.columns), log_id).orderBy("uuid")
 
 
 def redelivery_dedup(spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest") -> DataFrame:
@@ -61,40 +68,43 @@ def redelivery_dedup(spark: SparkSession, data_dir: str, log_id: str = "fleet",
 
     Of the records with the same topic and payload bytes the one with the earliest
     broker time (then partition, offset) is kept; records with a null or empty
-    payload are all kept.  Payloads are grouped by MD5 digest and length, so the
-    shuffle carries digests instead of payloads.
+    payload are all kept, as each is a group of its own.  Payloads are grouped by MD5
+    digest and length, so the shuffle carries digests instead of payloads.
     """
     src = subscribed_log(spark, data_dir, group).withColumn("_h", F.md5("value")).withColumn(
         "_n", F.octet_length("value")
     )
-    rows = ingest_log(src, log_id, keep=("topic", "partition", "offset", "broker_time", "_h", "_n"))
-    blank = rows.where(F.col("_n").isNull() | (F.col("_n") == 0)).select(*TABLE_COLUMNS)
+    rows = ingest_log(src, log_id, keep=("topic", "partition", "offset", "broker_time", "_h", "_n"), collapse=False)
+    own = F.when(F.coalesce("_n", F.lit(0)) == 0, F.col("uuid")).alias("_own")
     ranked = F.struct("broker_time", "partition", "offset", *[F.col(c) for c in TABLE_COLUMNS])
-    firsts = (
-        rows.where(F.col("_n") > 0)
-        .groupBy("topic", "_h", "_n")
-        .agg(F.min(ranked).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in TABLE_COLUMNS])
+    firsts = rows.groupBy("topic", "_h", "_n", own).agg(F.min(ranked).alias("_r"))
+    return firsts.select(*[F.col(f"_r.{c}").alias(c) for c in TABLE_COLUMNS])
+
+
+def reconcile(log: DataFrame, stored: DataFrame, log_id: str) -> DataFrame:
+    """Per topic of ``log``: its rows, distinct records, those found in ``stored`` by key, and of these
+    the ones whose payload is not a JSON object."""
+    records = log.groupBy(*COORDINATES).agg(
+        F.count("*").alias("_rows"), F.max(~payload.is_json_object("value")).alias("_unparsed")
+    ).withColumn("uuid", keys.row_key(log_id))
+    found = stored.select("uuid").distinct().withColumn("_stored", F.lit(True))
+    return records.join(found, "uuid", "left").groupBy("topic").agg(
+        F.sum("_rows").alias("log_rows"),
+        F.count("*").alias("records"),
+        F.count("_stored").alias("ingested_rows"),
+        F.count_if(F.col("_stored") & F.col("_unparsed")).alias("unparsed"),
     )
-    return firsts.unionByName(blank)
 
 
-def ingest_reconciliation(spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest") -> DataFrame:
-    """Per subscribed topic: log rows, distinct records, ingested rows and unparsed payloads.
+def ingest_reconciliation(spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest",
+                          table: str | None = None) -> DataFrame:
+    """Per subscribed topic: log rows, distinct records, stored rows and unparsed payloads.
 
-    Log figures come from the raw log, ingested figures from the ingest output; the
-    two per-topic tables are joined.  Law: ingested_rows = records.
+    The log is compared with the rows that ``table`` holds, so a lost write shows as
+    ``ingested_rows`` below ``records``.  Without a table, the log is ingested into a new one.
     """
-    src = subscribed_log(spark, data_dir, group)
-    per_record = src.groupBy(*COORDINATES).agg(F.count("*").alias("_rows"))
-    log_side = per_record.groupBy("topic").agg(F.sum("_rows").alias("log_rows"), F.count("*").alias("records"))
-    flagged = src.withColumn("_unparsed", (~payload.is_json_object("value")).cast("long"))
-    rows = ingest_log(flagged, log_id, keep=("topic", "_unparsed"))
-    ing_side = rows.groupBy("topic").agg(F.count("*").alias("ingested_rows"), F.sum("_unparsed").alias("unparsed"))
-    return log_side.join(ing_side, "topic", "left").select(
-        "topic", "log_rows", "records", F.coalesce("ingested_rows", F.lit(0)).alias("ingested_rows"),
-        F.coalesce("unparsed", F.lit(0)).alias("unparsed"),
-    )
+    stored = tables.scan(spark, table) if table else batch_ingest(spark, data_dir, log_id, group)
+    return reconcile(subscribed_log(spark, data_dir, group), stored, log_id)
 
 
 def ingest_messages(messages: DataFrame, log_id: str) -> DataFrame:

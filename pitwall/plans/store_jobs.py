@@ -74,9 +74,10 @@ def store_time_range_lookup(
 def export_by_day(rows: DataFrame, out_dir: str) -> None:
     """Write rows partitioned by reading day (``unknown`` when the time text is not well-formed)."""
     day = F.when(is_iso_micros(F.col("timestamp")), F.substring("timestamp", 1, 10)).otherwise(F.lit("unknown"))
-    # Sorting inside each task (no shuffle) keeps one open file per day and clusters
-    # rows by device and time, so later lookups skip row groups.
-    rows.withColumn("day", day).sortWithinPartitions("day", "id", "timestamp") \
+    # Each day is gathered first (large days are split by size), so it gets few files.
+    # Sorting inside each task keeps one open file per day and clusters rows by device
+    # and time, so later lookups skip row groups.
+    rows.withColumn("day", day).hint("rebalance", "day").sortWithinPartitions("day", "id", "timestamp") \
         .write.mode("errorifexists").partitionBy("day").parquet(out_dir)
 
 

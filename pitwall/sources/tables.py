@@ -194,13 +194,19 @@ def upsert(batch: DataFrame, name: str, root: str, order: str = "written_at", ke
     batch again changes nothing.
     """
     spark = batch.sparkSession
-    cols = _data_columns(spark, name)
-    stored = scan(spark, name, keyed=True, key=key).select(
-        *cols, F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("_ord")
-    )
-    incoming = batch.select(*cols, F.lit(1).alias("_src"), F.col(order).cast("timestamp").alias("_ord"))
-    merged = latest_per_key(stored.unionByName(incoming), key, ["_src", "_ord"], cols)
-    rewrite(spark, name, merged, root)
+    rewrite(spark, name, merged(scan(spark, name, keyed=True, key=key), batch, order, key), root)
+
+
+def merged(stored: DataFrame, batch: DataFrame, order: str, key: str = KEY_COLUMN) -> DataFrame:
+    """``stored`` (one row per key) with the batch's newest row in place of each key the batch holds.
+
+    Only the batch is reduced by key; stored rows are filtered by its keys, without a
+    shuffle of the store while those are few enough to broadcast.
+    """
+    newest = latest_per_key(batch, key, [order], stored.columns)
+    replaced = newest.select(F.col(key).alias("_replaced"))
+    kept = stored.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti")
+    return kept.unionByName(newest)
 
 
 def compact(spark: SparkSession, name: str, root: str, key: str = KEY_COLUMN) -> str:

@@ -16,6 +16,8 @@ from pitwall.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 # Up to this many subscribed names are inlined as an IN list, which Parquet can use
 # for row-group and partition pruning; longer lists fall back to a semi join.
 MAX_INLINE_TOPICS = 10_000
+# Files that one micro-batch of a log stream takes, unless it is told a number of files.
+BYTES_PER_TRIGGER = 64 << 30
 
 
 def read_log(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
@@ -38,6 +40,9 @@ def read_log_stream(
 ) -> DataFrame:
     """Read a topic-log folder as an unbounded stream from its earliest file.
 
+    A micro-batch takes at most ``max_files_per_trigger`` files, or else files of up to
+    ``BYTES_PER_TRIGGER`` together, so a backlog is worked off in batches of bounded size.
+
     New files that appear in the folder are picked up by later micro-batches; the
     checkpoint of the query that consumes this stream records which files were read.
     """
@@ -46,6 +51,8 @@ def read_log_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
     return reader.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
@@ -78,10 +85,19 @@ def keep_topics(log: DataFrame, topics: DataFrame | list[str]) -> DataFrame:
     return log.where(F.col("topic").isin(names))
 
 
-def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write envelope rows to a log folder, partitioned by topic for topic pruning on read."""
+def write_log(df: DataFrame, path: str, mode: str = "append", tasks_per_topic: int | None = None) -> None:
+    """Write envelope rows to a log folder, partitioned by topic for topic pruning on read.
+
+    Each topic is gathered first, so it gets few files: adaptive execution splits large
+    topics by size.  Micro-batches run without it, so they name how many tasks share a topic.
+    """
     cols = [c for c in ENVELOPE_COLUMNS if c in df.columns]
-    df.select(*cols).write.mode(mode).partitionBy("topic").parquet(path)
+    rows = df.select(*cols)
+    if tasks_per_topic:
+        rows = rows.repartition("topic", F.pmod(F.xxhash64("partition", "offset"), F.lit(tasks_per_topic)))
+    else:
+        rows = rows.hint("rebalance", "topic")
+    rows.write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def to_envelope(df: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from pitwall.plans.common import read_table
-from pitwall.plans.ingest_jobs import fresh_table, store
-from pitwall.plans.store_jobs import stored_rows, table_create
+from pitwall.plans.common import log, read_table
+from pitwall.plans.ingest_jobs import batch_ingest, fresh_table, ingest_reconciliation, store
+from pitwall.plans.store_jobs import export_by_day, stored_rows, table_create
 from pitwall.schemas import TABLE_COLUMNS
 from pitwall.sources import tables
+from pitwall.sources.topic_log import read_log, write_log
 from pitwall.sources.workspace import fresh_dir
 from tests.compare import rows_of_spark
 
@@ -74,3 +75,34 @@ def test_batch_written_during_a_compaction_is_kept(spark, sf001, monkeypatch):
     monkeypatch.setattr(tables, "_partitions", append_after_listing)
     tables.compact(spark, name, root)
     assert rows_of_spark(tables.scan(spark, name)) == rows_of_spark(rows.union(late))
+
+
+def test_merging_a_small_batch_does_not_shuffle_the_store(spark, sf001):
+    store_rows = stored_rows(spark, sf001)
+    batch = read_table(spark, sf001, "store_updates").limit(5)
+    result = tables.merged(store_rows, batch, "written_at")
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_topics_and_days_get_few_files(spark, sf001):
+    log_dir, days = fresh_dir(spark, "gathered_log"), fresh_dir(spark, "gathered_days")
+    rows = log(spark, sf001)
+    write_log(rows.repartition(40), log_dir)
+    write_log(rows.repartition(40), f"{log_dir}-batch", tasks_per_topic=2)
+    export_by_day(stored_rows(spark, sf001).repartition(40), days)
+    for folder, most in ((log_dir, 1), (f"{log_dir}-batch", 2), (days, 1)):
+        files = spark.read.parquet(folder).select(F.input_file_name().alias("f")).distinct()
+        per_folder = files.groupBy(F.regexp_replace("f", "/[^/]*$", "")).count()
+        assert max(r["count"] for r in per_folder.collect()) <= most
+    assert rows_of_spark(read_log(spark, log_dir)) == rows_of_spark(rows)
+
+
+def test_reconciliation_finds_lost_rows(spark, sf001):
+    name, root = fresh_table(spark, "lossy")
+    whole = batch_ingest(spark, sf001)
+    store(whole.where(~F.col("uuid").startswith("a")), name, root)
+    lost = whole.where(F.col("uuid").startswith("a")).count()
+    found = ingest_reconciliation(spark, sf001, table=name).agg(F.sum("records"), F.sum("ingested_rows")).first()
+    assert lost > 0 and found[0] - found[1] == lost
