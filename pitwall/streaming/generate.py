@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.common import read_table
 from pitwall.plans.publish_jobs import GENERATED_COLUMNS, reading_columns
-from pitwall.sources.workspace import fresh_dir
+from pitwall.sources.workspace import fresh_dir, materialize
 
 TICK_DIR = "_tick"
 
@@ -45,7 +45,9 @@ def run_generator(spark: SparkSession, devices: DataFrame, out: str, checkpoint:
                   trigger_interval: str = "0 seconds") -> None:
     """Emit ticks until the last one is written; restarting on the same checkpoint continues at the next tick."""
     finished = threading.Event()
-    ids = devices.select(F.col("device_id").alias("id")).distinct().persist()
+    # Stored once: the stream's own plans run without adaptive execution, so each tick would
+    # otherwise start as many tasks as the session has shuffle partitions, however few devices.
+    ids = materialize(devices.select(F.col("device_id").alias("id")).distinct(), "device_ids")
     source = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", 1)
@@ -65,7 +67,6 @@ def run_generator(spark: SparkSession, devices: DataFrame, out: str, checkpoint:
             finished.wait(0.5)
     finally:
         q.stop()
-        ids.unpersist()
 
 
 def read_generated(spark: SparkSession, out: str) -> DataFrame:
