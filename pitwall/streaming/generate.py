@@ -11,7 +11,7 @@ from pitwall.plans.common import read_table
 from pitwall.plans.publish_jobs import GENERATED_COLUMNS, reading_columns
 from pitwall.sources.workspace import fresh_dir, materialize
 
-TICK_DIR = "_tick"
+TICK_DIR = "tick"
 
 
 def tick_sink(ids: DataFrame, out: str, ticks: int, seed: int, start: str, interval_s: int,
@@ -33,7 +33,9 @@ def tick_sink(ids: DataFrame, out: str, ticks: int, seed: int, start: str, inter
             finished.set()
             raise RuntimeError(f"tick {tick} is past the last")
         rows = ids.select("id", F.lit(tick).cast("long").alias("tick")).select(*columns)
-        rows.write.mode("overwrite").parquet(f"{out}/{TICK_DIR}={tick:06d}")
+        # The folder names the tick.  As no number in the plan then differs between ticks, Spark
+        # compiles the drawing code once.
+        rows.drop("tick").write.mode("overwrite").parquet(f"{out}/{TICK_DIR}={tick:06d}")
         if tick == ticks - 1:
             finished.set()
 
@@ -70,7 +72,7 @@ def run_generator(spark: SparkSession, devices: DataFrame, out: str, checkpoint:
 
 
 def read_generated(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*GENERATED_COLUMNS)
+    return spark.read.parquet(out).withColumn("tick", F.col("tick").cast("long")).select(*GENERATED_COLUMNS)
 
 
 def telemetry_generate_stream(spark: SparkSession, data_dir: str, ticks: int = 720) -> DataFrame:
