@@ -22,6 +22,8 @@ from pitwall.llm.words import mix, shingle_sets, slices, split_words
 
 #: Members compared with one copy of their table's centre in one group.
 GROUP_ROWS = 512
+#: Counters for how common shingles are.  Shingles that share one look more common, which only costs time.
+COUNTERS = 1 << 18
 
 
 def near_duplicates(
@@ -42,7 +44,8 @@ def near_duplicates(
     members are compared with one centre: first the document whose bands are the most
     common (an original among its edited copies), then, where a table still holds several
     components, with one drawn at random for the table.  Work therefore grows with the
-    rows of a table, not with their pairs.
+    rows of a table, not with their pairs.  Documents that still meet others of another
+    component are then paired by their rarest shingles, which misses no link among them.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = stored(
@@ -63,6 +66,9 @@ def near_duplicates(
     placed = stored(placed.withColumn("component_id", F.coalesce("component_id", "doc_id")), "placed")
     more = check(_with_centre(placed, F.xxhash64("doc_id", "key")))
     found = stored(connected_components(links.union(more)), "components")
+    last = check(_with_rare_shingles(_apart(placed, found), texts, shingle_words, percent))
+    known = found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+    found = stored(connected_components(known.union(last)), "components")
 
     named = nodes.select("set_id", F.col("doc_id").alias("id")).join(found, "id", "left")
     named = stored(named.select("set_id", F.coalesce("component_id", "id").alias("component_id")), "sets")
@@ -131,6 +137,80 @@ def _with_centre(tables: DataFrame, order) -> DataFrame:
     return tables.join(centres, "key").filter("component_id != of").select("doc_id", "centre").distinct()
 
 
+def _apart(tables: DataFrame, found: DataFrame) -> DataFrame:
+    """``(doc_id, component_id)`` of the documents that meet one of another component in a table."""
+    placed = tables.drop("component_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = stored(placed.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")), "placed")
+    mixed = placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    mixed = stored(mixed.filter("low < high").select("key"), "mixed")
+    return stored(placed.join(mixed, "key").select("doc_id", "component_id").distinct(), "apart")
+
+
+def _with_rare_shingles(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Candidate links ``(doc_id, centre)`` between components: every pair that can be alike enough.
+
+    Each set is ordered from its rarest shingle to its most common.  After the first
+    shingle that two sets share, they have at most the rest of either in common.  If that
+    is too little for a link, they are no candidates; so a passage that many documents
+    hold pairs only those that have hardly anything else.
+    """
+    members = stored(members.join(texts, "doc_id").select("doc_id", "component_id", "text"), "members")
+    counts = members.mapInArrow(partial(_shingle_counts, width=width), "counter int, n long")
+    counts = counts.groupBy("counter").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()  # at most COUNTERS rows
+    common = np.ones(COUNTERS, np.int64)
+    common[counts["counter"].to_numpy()] = counts["n"].to_numpy()
+    rare = stored(
+        members.mapInArrow(
+            partial(_rarest, width=width, percent=percent, common=common),
+            "doc_id long, component_id long, size long, left long, shingle long",
+        ),
+        "rarest",
+    )
+    # Of two linked sets, the smaller has this much left after the first shingle that they share.
+    first = rare.filter(F.col("left") * (100 + percent) >= 2 * percent * F.col("size"))
+    groups = rare.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    groups = stored(groups.filter("low < high").select("shingle"), "shared")
+    first = stored(first.join(groups, "shingle"), "first")
+    a, b = first.alias("a"), rare.alias("b")
+    enough = F.least("a.left", "b.left") * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component_id") != F.col("b.component_id")) & enough)
+    return pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("centre")).distinct()
+
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in slices(batches, "text"):
+        for found in shingle_sets(split_words(batch.column("text")), width):
+            np.add.at(total, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
+    found = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["counter", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles that can be the first one shared with a linked set, and how many are ``left`` from each on."""
+    for batch in slices(batches, "text"):
+        sets = shingle_sets(split_words(batch.column("text")), width)
+        sizes, left, shingles = [], [], []
+        for found in sets:
+            n = common[(found % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((found, n))[:len(found) - -(-percent * len(found) // 100) + 1]
+            order, rest = order[n[order] > 1], (len(found) - np.arange(len(order)))[n[order] > 1]
+            sizes.append(len(order))
+            left.append(rest)
+            shingles.append(found[order])
+        row = np.repeat(np.arange(len(sets)), sizes)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(row)),
+                batch.column("component_id").take(pa.array(row)),
+                pa.array(np.array([len(s) for s in sets], np.int64)[row]),
+                pa.array(np.concatenate(left)),
+                pa.array(np.concatenate(shingles).view(np.int64)),
+            ],
+            ["doc_id", "component_id", "size", "left", "shingle"],
+        )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough, as links ``(a, b)``."""
     pairs = stored(pairs, "pairs")
