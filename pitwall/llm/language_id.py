@@ -19,6 +19,8 @@ from pitwall.llm.words import slices, text_bytes
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
+#: How many times the usual loss a text may have and still count as one in a known language.
+MARGIN = 1.5
 
 #: Letters as they are, in lower case for A-Z; all else is one kind of space.
 _LETTER = np.array([b | 0x20 if chr(b).isalpha() and b < 0x80 else b if b >= 0x80 else 0x20 for b in range(256)], np.uint32)
@@ -40,15 +42,9 @@ def train_languages(documents: DataFrame, *, per_language: int = 1000) -> Langua
     About ``per_language`` documents of each language are used, drawn by a hash of their
     text; of a language with fewer, all.
     """
-    labelled = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    labelled = labelled.filter("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    shares = {r["lang"]: per_language / r["n"] for r in sizes.collect()}
-    languages = sorted(shares)
+    languages, sample = _labelled_sample(documents, per_language)
     if not languages:
         return LanguageModel([], *(np.zeros((0, 0)) for _ in range(3)))
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     counts = sample.mapInArrow(_counts, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = np.full((len(languages), BUCKETS), 0.5)
     for lang, bucket, n in counts.collect():  # at most BUCKETS for each language
@@ -61,6 +57,37 @@ def train_languages(documents: DataFrame, *, per_language: int = 1000) -> Langua
     return LanguageModel(languages, codes, np.ascontiguousarray(weights.T, np.float32), np.abs(table @ weights.T))
 
 
+def _labelled_sample(documents: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
+    labelled = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    labelled = labelled.filter("lang is not null and text is not null")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    shares = {r["lang"]: per_language / r["n"] for r in sizes.collect()}
+    if not shares:
+        return [], labelled
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    return sorted(shares), labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+
+
+def usual_losses(documents: DataFrame, model: LanguageModel, *, per_language: int = 1000) -> dict[int, float]:
+    """The loss that 99 % of the labelled texts of a size stay below, by the binary logarithm of their bytes.
+
+    Short texts tell less, so a size is never given less than a longer one, and a size
+    without labelled texts is given as much as the next shorter one that has some.
+    """
+    _, sample = _labelled_sample(documents, per_language)
+    found = identify_languages(sample, model).filter("loss is not null").groupBy(_size("document.text").alias("size"))
+    usual, most = {}, 0.0
+    for size, loss in sorted(found.agg(F.percentile_approx("loss", 0.99, 10000)).collect(), reverse=True):
+        usual[size] = most = max(most, loss)
+    for size in range(min(usual, default=0), max(usual, default=0)):
+        usual.setdefault(size + 1, usual[size])
+    return usual
+
+
+def _size(text: str):
+    return F.floor(F.log2(F.octet_length(F.col(text).cast("string")))).cast("int")
+
+
 def codewords(languages: int) -> np.ndarray:
     """Codewords of +1 and -1: all ways to part up to five languages in two, else the best of some random codes."""
     if languages <= 5:
@@ -77,25 +104,36 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: list[str] | None = None) -> DataFrame:
-    """``document``, ``lang_pred``, ``score`` and ``ambiguous`` for every row of ``documents``.
+    """``document``, ``lang_pred``, ``score``, ``ambiguous`` and ``loss`` for every row of ``documents``.
 
     ``document`` is a struct of the columns named in ``carry`` (by default all).  Only
     ``text`` is looked at, all of it.  ``score`` (0 to 1) says how far the best codeword
     is ahead; ``ambiguous`` marks texts whose two nearest codewords are about as near.
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the
-    model knows no language.
+    ``loss`` says how far the text is from the best codeword.  A text that is null or has
+    no letter gets ``und``, 0 and no loss; every text gets ``und`` and 0 if the model knows
+    no language.
     """
     columns = documents.columns if carry is None else carry
     kind = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in documents.schema if f.name in columns)
     rows = documents.select(F.struct(*columns).alias("document"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(
-        partial(_identify, model=model), f"document struct<{kind}>, lang_pred string, score double, ambiguous boolean"
+        partial(_identify, model=model), f"document struct<{kind}>, lang_pred string, score double, ambiguous boolean, loss double"
     )
 
 
-def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents in a language of the model, with their columns as they were; texts without letters go."""
-    return identify_languages(documents, model).filter(F.col("lang_pred") != UNKNOWN).select("document.*")
+def with_known_language(documents: DataFrame, model: LanguageModel, usual: dict[int, float]) -> DataFrame:
+    """The documents in a language of the model, with their columns as they were.
+
+    Texts without letters go, and those whose loss is more than ``MARGIN`` times the
+    ``usual`` one of their size.  Texts shorter than all in ``usual`` stay, as do all with
+    letters if the model knows no language.
+    """
+    found = identify_languages(documents, model).filter("loss is not null")
+    if model.languages and usual:
+        limits = F.create_map(*(F.lit(x) for size, loss in usual.items() for x in (size, MARGIN * loss)))
+        size = F.least(_size("document.text"), F.lit(max(usual)))
+        found = found.filter(F.col("loss") <= F.coalesce(limits[size], F.lit(float("inf"))))
+    return found.select("document.*")
 
 
 def is_held_out(doc_id, parts: int, part: int):
@@ -149,17 +187,18 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
         for k in full[~lettered[full]]:
             lettered[k] = any(map(str.isalpha, texts[int(k)].as_py()))
         best, score, close = np.full(len(size), len(model.languages)), np.zeros(len(size)), np.zeros(len(size), bool)
+        loss = np.zeros(len(size))
         if len(full) and model.languages:
             buckets, _ = _ngrams(texts)
             losses = _losses(np.add.reduceat(model.weights[buckets], rows[:-1][full], axis=0) / size[full, None], model)
             ranked = np.sort(losses, axis=1)
-            best[full] = losses.argmin(axis=1)
+            best[full], loss[full] = losses.argmin(axis=1), ranked[:, 0]
             score[full] = 1 - ranked[:, 0] / ranked[:, 1] if len(model.languages) > 1 else 1.0
             close[full] = score[full] < 0.05
         best[~lettered], score[~lettered], close[~lettered] = len(model.languages), 0, False
         yield pa.RecordBatch.from_arrays(
-            [batch.column("document"), pa.array(names[best], pa.string()), pa.array(score), pa.array(close)],
-            ["document", "lang_pred", "score", "ambiguous"],
+            [batch.column("document"), pa.array(names[best], pa.string()), pa.array(score), pa.array(close), pa.array(loss, mask=~lettered)],
+            ["document", "lang_pred", "score", "ambiguous", "loss"],
         )
 
 
