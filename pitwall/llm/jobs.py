@@ -11,7 +11,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.llm import decontamination, language_id, language_model, near_duplicates, near_vectors, packing, secret_scan, token_files, url_reputation
+from pitwall.llm import (
+    collocations,
+    decontamination,
+    language_id,
+    language_model,
+    lexical_search,
+    near_duplicates,
+    near_vectors,
+    packing,
+    secret_scan,
+    token_files,
+    toxicity,
+    url_reputation,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +78,19 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_path: str
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens found in each document."""
     return secret_scan.secret_report(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    found = collocations.collocations(_table(spark, data_dir, "documents"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of the others."""
+    return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, by their words."""
+    return lexical_search.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
