@@ -191,9 +191,9 @@ class _Level(NamedTuple):
 
 
 def _levels(text: np.ndarray, alive: list[np.ndarray], sides: bool) -> Iterator[_Level]:
-    """All phrases of one word, two words and so on, up to one more than ``alive`` has entries.
+    """The phrases of one word, two words and so on, up to one more than ``alive`` has entries.
 
-    ``alive`` tells for each length at which places frequent phrases begin.  ``text`` ends
+    ``alive`` tells for each length at which places frequent phrases begin; others are left out.  ``text`` ends
     with the end of a piece.  Without ``sides`` there is no index of the reversed text, and
     ``left`` and ``right`` are empty.
     """
@@ -213,13 +213,13 @@ def _levels(text: np.ndarray, alive: list[np.ndarray], sides: bool) -> Iterator[
     start, n = start[word], n[word]
     reverse = start
     for length in range(1, depth + 1):
-        places = order[start]
+        if length < depth:
+            kept = alive[length - 1][order[start]]
+            start, reverse, n = start[kept], reverse[kept], n[kept]
         around = (lefts[start + n] - lefts[start], rights[reverse + n] - rights[reverse]) if sides else (n[:0], n[:0])
-        yield _Level(places, n, *around)
+        yield _Level(order[start], n, *around)
         if length == depth or not len(n):
             return
-        kept = alive[length - 1][places]
-        start, reverse, n = start[kept], reverse[kept], n[kept]
         # Extend to the left: each word before an interval's suffixes gives an interval.
         first = np.cumsum(n) - n
         interval = np.repeat(np.arange(len(n)), n)
