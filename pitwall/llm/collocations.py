@@ -24,10 +24,12 @@ from pitwall.llm.words import mix, range_hashes, runs, slices, split_words
 #: Punctuation and line ends, which no phrase crosses.
 ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _INSIDE = ~ENDS & ~np.isin(np.arange(256), [0x20, 0x09])
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Size of the filter of frequent phrases that every task gets, in bits.  It only saves work:
 #: rare phrases that slip through are counted as well, and dropped by their counts.
 FILTER_BITS = 1 << 26
+#: Bits of the hashes by which phrases are counted for the filters.
+HASH_BITS = 40
 
 #: What stands for a piece's end and for a rare word in a shard's text; other words follow.
 _END, _RARE = 0, 1
@@ -46,7 +48,7 @@ def frequent_phrases(documents: DataFrame, *, max_words: int = 3, min_count: int
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     filters: list[np.ndarray] = []
-    for _ in range(1, max_words):
+    for _ in range(max_words):
         counts = texts.mapInArrow(partial(_hashed_counts, filters=filters), "phrase long, n long")
         frequent = counts.groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
         filters = [*filters, _phrase_filter(frequent)]
@@ -190,14 +192,13 @@ class _Level(NamedTuple):
     right: np.ndarray
 
 
-def _levels(text: np.ndarray, alive: list[np.ndarray], sides: bool) -> Iterator[_Level]:
-    """The phrases of one word, two words and so on, up to one more than ``alive`` has entries.
+def _levels(text: np.ndarray, alive: list[np.ndarray], depth: int, sides: bool) -> Iterator[_Level]:
+    """The phrases of one word, two words and so on, up to ``depth`` words.
 
     ``alive`` tells for each length at which places frequent phrases begin; others are left out.  ``text`` ends
     with the end of a piece.  Without ``sides`` there is no index of the reversed text, and
     ``left`` and ``right`` are empty.
     """
-    depth = len(alive) + 1
     order = _sorted_suffixes(text, depth)
     rank = np.empty(len(text), np.int64)
     rank[order] = np.arange(len(text))
@@ -213,7 +214,7 @@ def _levels(text: np.ndarray, alive: list[np.ndarray], sides: bool) -> Iterator[
     start, n = start[word], n[word]
     reverse = start
     for length in range(1, depth + 1):
-        if length < depth:
+        if length <= len(alive):
             kept = alive[length - 1][order[start]]
             start, reverse, n = start[kept], reverse[kept], n[kept]
         around = (lefts[start + n] - lefts[start], rights[reverse + n] - rights[reverse]) if sides else (n[:0], n[:0])
@@ -238,11 +239,11 @@ def _levels(text: np.ndarray, alive: list[np.ndarray], sides: bool) -> Iterator[
         start, reverse, n = target[kept], reverse[kept], n[kept]
 
 
-def _frequent_levels(shard: _Shard, filters: list[np.ndarray], sides: bool = True) -> Iterator[_Level]:
+def _frequent_levels(shard: _Shard, filters: list[np.ndarray], depth: int, sides: bool = True) -> Iterator[_Level]:
     alive = []
     for words, cells in enumerate(filters, 1):
         alive.append(np.append(_passes(runs(shard.hashes, words), cells), np.zeros(words - 1, bool)))
-    return _levels(shard.text, alive, sides)
+    return _levels(shard.text, alive, depth, sides)
 
 
 def _hashed_counts(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -250,8 +251,8 @@ def _hashed_counts(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray])
     words = len(filters) + 1
     for batch in slices(batches, "text", SHARD_BYTES):
         shard = _shard(batch, filters)
-        for level in list(_frequent_levels(shard, filters, sides=False))[words - 1:]:
-            hashes = runs(shard.hashes, words)[level.places]
+        for level in list(_frequent_levels(shard, filters, words, sides=False))[words - 1:]:
+            hashes = runs(shard.hashes, words)[level.places] & np.uint64((1 << HASH_BITS) - 1)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(level.n)], ["phrase", "n"])
 
 
@@ -260,7 +261,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> It
         shard = _shard(batch, filters)
         none = np.zeros(batch.num_rows, np.int64)
         yield _found(batch.column("lang"), 0, pa.array([""] * batch.num_rows), _Level(none, shard.sizes, none, none))
-        for words, level in enumerate(_frequent_levels(shard, filters), 1):
+        for words, level in enumerate(_frequent_levels(shard, filters, len(filters)), 1):
             numbers = [pa.array(shard.text[level.places + k] - _RARE - 1) for k in range(words)]
             names = [shard.names.take(which) for which in numbers]
             phrases = pc.binary_join_element_wise(*names, " ") if words > 1 else names[0]
