@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pitwall.llm.language_id import is_held_out
+from pitwall.llm.storage import stored
 from pitwall.llm.words import LETTERS_DIGITS, Words, mix, runs, slices, split_words
 
 #: Subword vectors, by a hash of the n-gram, and their length; sizes of the n-grams in bytes, with a mark at both ends of a word.
@@ -45,14 +46,17 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, *, per_label: int =
     label, or 0 if there are none.
     """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).filter("text is not null").join(known, "doc_id")
-    texts = texts.select("toxic", "text", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
-    sizes = {r["toxic"]: (r["n"], r["bytes"]) for r in texts.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).collect()}
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).filter("text is not null")
+    # Only ids are shuffled to find the labelled texts; the few that are drawn are then read by id.
+    drawn = texts.select("doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
+    drawn = stored(drawn.join(known, "doc_id"), "labelled")
+    sizes = {r["toxic"]: (r["n"], r["bytes"]) for r in drawn.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 9.0 if True in sizes else -9.0)
     shares = {label: min(1.0, per_label / n, max_bytes / 2 / max(1, size)) for label, (n, size) in sizes.items()}
     share = F.when(F.col("toxic"), shares[True]).otherwise(shares[False])
-    sample = texts.filter(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)).orderBy("draw", "text", "toxic").select("toxic", "text").toArrow()
+    drawn = drawn.filter(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "toxic").distinct()
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("toxic", "text").orderBy("text", "toxic").toArrow()
     return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(float))
 
 
