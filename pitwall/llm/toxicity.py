@@ -40,7 +40,7 @@ class ToxicityModel(NamedTuple):
 def train_toxicity(documents: DataFrame, labels: DataFrame, *, per_label: int = 1000, max_bytes: int = 6 << 20) -> ToxicityModel:
     """Learn from ``documents(doc_id, text)`` with a row in ``labels(doc_id, toxic)``.
 
-    About ``per_label`` texts of either label are used, drawn by a hash of the text, and of
+    About ``per_label`` texts of either label are used, drawn by a hash of the id, and of
     these as many as hold ``max_bytes``; of a label with fewer, all.  Rows with a null id, text
     or label are left out.  Without texts of both labels every text scores their common
     label, or 0 if there are none.
@@ -48,7 +48,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, *, per_label: int =
     known = labels.filter("toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).filter("text is not null")
     # Only ids are shuffled to find the labelled texts; the few that are drawn are then read by id.
-    drawn = texts.select("doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
+    drawn = texts.select("doc_id", F.xxhash64("doc_id").alias("draw"), F.octet_length("text").alias("size"))
     drawn = stored(drawn.join(known, "doc_id"), "labelled")
     sizes = {r["toxic"]: (r["n"], r["bytes"]) for r in drawn.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).collect()}
     if len(sizes) < 2:
