@@ -148,7 +148,7 @@ def object_text(text: Column) -> Column:
     return F.when(cut, F.concat(F.regexp_replace(text, TIRES_TAIL, ""), F.lit("}"))).otherwise(text)
 
 
-def parse_payload(value="value") -> Column:
+def parse_payload(value="value", channels: T.StructType = T.StructType()) -> Column:
     """Permissive parse of the payload against the eight-field reading schema.
 
     Keys are case-sensitive and unknown keys are ignored; a repeated key takes its
@@ -156,8 +156,22 @@ def parse_payload(value="value") -> Column:
     only.  ``tire_temps`` stays raw JSON text.  A payload that is null, not UTF-8 or
     not exactly one JSON object gives a null struct; one cut off inside ``tire_temps``
     keeps the fields before it.
+
+    ``channels`` are further top-level keys to read; their values come out as
+    :func:`channel_value` takes them.
     """
-    return one_object(object_text(utf8_text(value)), PAYLOAD_SCHEMA)
+    raw = [T.StructField(f.name, f.dataType if f.dataType == T.IntegerType() else T.VariantType()) for f in channels]
+    return one_object(object_text(utf8_text(value)), T.StructType(PAYLOAD_SCHEMA.fields + raw))
+
+
+def channel_value(parsed: Column, field: T.StructField) -> Column:
+    """The value of a further channel in a parsed payload: an integer, any number for a
+    double, or text for a string; null if the payload holds another kind of value."""
+    value = parsed.getField(field.name)
+    if field.dataType == T.IntegerType():
+        return value
+    kinds = "^STRING$" if field.dataType == T.StringType() else "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
+    return F.when(F.schema_of_variant(value).rlike(kinds), F.try_variant_get(value, "$", field.dataType.simpleString()))
 
 
 def parse_tires(tire_text: Column) -> Column:

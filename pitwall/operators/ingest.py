@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.functions import keys, payload
-from pitwall.schemas import COORDINATES, READING_COLUMNS, TABLE_COLUMNS, TIRE_CORNERS, TIRE_SUFFIX
+from pitwall.schemas import COORDINATES, PAYLOAD_SCHEMA, READING_COLUMNS, TABLE_COLUMNS, TIRE_CORNERS, TIRE_SUFFIX
 
 
 def decode(df: DataFrame, value: str = "value", out: str = "text") -> DataFrame:
@@ -54,25 +55,28 @@ def with_key(df: DataFrame, log_id: str | None, out: str = "uuid") -> DataFrame:
     return df.withColumn(out, key)
 
 
-def ingest(log: DataFrame, log_id: str | None = "fleet", keep=()) -> DataFrame:
+def ingest(log: DataFrame, log_id: str | None = "fleet", keep=(), channels: T.StructType = T.StructType()) -> DataFrame:
     """One keyed 12-column reading row per log row (no deduplication).
 
     Nothing is filtered: a payload that cannot be parsed still yields its key and
     eleven nulls.  ``keep`` names envelope columns to carry along (for reports that
-    need the topic or broker time).  Three stacked projections make sure the
+    need the topic or broker time); ``channels`` are further payload keys, which become
+    columns after the twelve.  Three stacked projections make sure the
     payload parse, the tire parse and the key digest are each evaluated once per row.
     """
     coords = [c for c in COORDINATES if c not in keep]
     digest = F.expr("uuid()") if log_id is None else keys.key_digest(log_id)
-    parsed = log.select(*keep, *coords, payload.parse_payload("value").alias("_p"), digest.alias("_key_digest"))
+    parsed = log.select(*keep, *coords, payload.parse_payload("value", channels).alias("_p"), digest.alias("_key_digest"))
     key = F.col("_key_digest") if log_id is None else keys.uuid_from_hex(F.col("_key_digest"))
     fields = parsed.select(
-        *keep, key.alias("uuid"), "_p.*", payload.parse_tires(F.col("_p.tire_temps")).alias("_t")
+        *keep, key.alias("uuid"), *[F.col("_p").getField(f.name).alias(f.name) for f in PAYLOAD_SCHEMA],
+        *[payload.channel_value(F.col("_p"), f).alias(f.name) for f in channels],
+        payload.parse_tires(F.col("_p.tire_temps")).alias("_t"),
     )
     body = {"brake": F.col("`Brake`")}
     for corner in TIRE_CORNERS:
         body[corner + TIRE_SUFFIX] = F.col("_t").getField(corner)
-    return fields.select(*keep, *[body.get(c, F.col(f"`{c}`")).alias(c) for c in TABLE_COLUMNS])
+    return fields.select(*keep, *[body.get(c, F.col(f"`{c}`")).alias(c) for c in TABLE_COLUMNS], *channels.names)
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:

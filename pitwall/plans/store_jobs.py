@@ -103,8 +103,13 @@ def store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(out).select(*TABLE_COLUMNS, "written_at")
 
 
-def _filled_table(spark: SparkSession, data_dir: str, name: str | None = None) -> tuple[str, str]:
-    """A keyed table with the stored rows of the data folder; a table that exists already is left as it is."""
+def filled_table(
+    spark: SparkSession, data_dir: str, name: str | None = None, distinct_keys: bool = False
+) -> tuple[str, str]:
+    """A keyed table with the stored rows of the data folder; a table that exists already is left as it is.
+
+    ``distinct_keys`` says that the stored rows hold each key once.
+    """
     if name is None:
         name, root = fresh_table(spark, "store")
     else:
@@ -112,27 +117,32 @@ def _filled_table(spark: SparkSession, data_dir: str, name: str | None = None) -
     if not tables.table_exists(spark, name):
         tables.create_table(spark, name, root)
         tables.append(stored_rows(spark, data_dir), name, writer_id="load", batch_id=0)
+        if distinct_keys:
+            tables.mark_unique(spark, name, True)
     return name, root
 
 
 def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the update batch into the stored table; each key keeps its newest version."""
-    name, root = _filled_table(spark, data_dir)
-    tables.upsert(read_table(spark, data_dir, UPDATES), name, root, order="written_at")
+    name, _ = filled_table(spark, data_dir)
+    tables.upsert(read_table(spark, data_dir, UPDATES), name, order="written_at")
     return tables.scan(spark, name, keyed=True)
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the update batch (its columns in another order) to the stored table, by name."""
-    name, _ = _filled_table(spark, data_dir)
+    name, _ = filled_table(spark, data_dir)
     batch = read_table(spark, data_dir, UPDATES).select(*reversed(TABLE_COLUMNS))
     tables.append(batch, name)
     return tables.scan(spark, name, keyed=False)
 
 
 def table_create(spark: SparkSession, data_dir: str, name: str = "telemetry.readings") -> DataFrame:
-    """Create namespace and table if absent, on a table already holding the stored rows; nothing changes."""
-    _, root = _filled_table(spark, data_dir, name)
+    """Create namespace and table if absent, on a table already holding the stored rows; nothing changes.
+
+    A table of that name that the catalog holds already, say from another data folder, keeps its own rows.
+    """
+    _, root = filled_table(spark, data_dir, name)
     tables.create_table(spark, name, root)
     tables.create_table(spark, name, root)
     return tables.scan(spark, name, keyed=False)
@@ -140,7 +150,7 @@ def table_create(spark: SparkSession, data_dir: str, name: str = "telemetry.read
 
 def table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop and recreate a filled table of its own empty, then load the update batch: only it remains."""
-    name, root = _filled_table(spark, data_dir)
+    name, root = filled_table(spark, data_dir)
     tables.reset_table(spark, name, root)
     tables.append(read_table(spark, data_dir, UPDATES), name)
     return tables.scan(spark, name, keyed=False)

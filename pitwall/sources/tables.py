@@ -5,18 +5,22 @@ folder.  Rows carry three hidden columns: ``_written_at`` (write time) and the
 partition columns ``_writer_id`` and ``_batch_id``.  A writer that names its batch
 overwrites only that batch's partition, so a retried micro-batch replaces its own
 earlier attempt instead of adding a second copy.  A keyed scan keeps the newest
-row per key; compaction and upserts write a new generation and repoint the table,
-because a Parquet table cannot be overwritten from itself.
+row per key, so an upsert only adds the batch; compaction and deletions write a new
+generation in place of the batches that they change, because a Parquet table cannot be
+overwritten from itself.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.schemas import KEY_COLUMN, TABLE_COLUMNS, TABLE_SCHEMA
+from pitwall.sources.workspace import materialize
 
 # Table property: "true" while every key is known to appear once (a fresh batch
 # load or a compacted generation); any later append clears it.
@@ -95,7 +99,9 @@ def append(df: DataFrame, name: str, writer_id: str | None = None, batch_id: int
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"batch lacks columns {missing} of table {name}")
-    rows = df.select(*cols, F.current_timestamp().alias(WRITTEN_AT))
+    # Columns that the table got later stand after the write time, and inserts go by position.
+    order = [c for c in spark.table(name).columns if c not in (WRITER_ID, BATCH_ID)]
+    rows = df.select(*cols, F.current_timestamp().alias(WRITTEN_AT)).select(*order)
     if writer_id is None or batch_id is None:
         writer_id, batch_id = f"w{uuid.uuid4().hex[:16]}", 0
         rows.withColumn(WRITER_ID, F.lit(writer_id)).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")) \
@@ -104,7 +110,7 @@ def append(df: DataFrame, name: str, writer_id: str | None = None, batch_id: int
     view = f"_pitwall_batch_{uuid.uuid4().hex[:12]}"
     rows.createOrReplaceTempView(view)
     try:
-        select = ", ".join(f"`{c}`" for c in cols + [WRITTEN_AT])
+        select = ", ".join(f"`{c}`" for c in order)
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION ({WRITER_ID} = '{writer_id}', {BATCH_ID} = {int(batch_id)}) "
             f"SELECT {select} FROM {view}"
@@ -138,7 +144,23 @@ def scan(spark: SparkSession, name: str, keyed: bool = True, key: str = KEY_COLU
     cols = [c for c in t.columns if c not in HIDDEN]
     if not keyed or keys_unique(spark, name):
         return t.select(*cols)
-    return latest_per_key(t, key, [WRITTEN_AT, WRITER_ID, BATCH_ID], cols)
+    return latest_per_key(t, key, list(HIDDEN), cols)
+
+
+def current_matching(
+    spark: SparkSession, name: str, matching: Callable[[DataFrame], DataFrame], key: str = KEY_COLUMN
+) -> DataFrame:
+    """The rows of a keyed scan that the filter ``matching`` keeps, without reducing the whole table by key.
+
+    Only keys of which some version matches can have a current row that does, so only
+    their versions are compared.
+    """
+    t = spark.table(name)
+    cols = [c for c in t.columns if c not in HIDDEN]
+    if keys_unique(spark, name):
+        return matching(t).select(*cols)
+    versions = t.join(matching(t).select(key).distinct(), key, "left_semi")
+    return matching(latest_per_key(versions, key, list(HIDDEN), cols)).select(*cols)
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
@@ -150,23 +172,21 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.`{c}`").alias(c) for c in cols])
 
 
-def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str, unique: bool = True) -> str:
-    """Write ``rows`` as a new generation that takes the place of the table's present batches.
+def _replace(spark: SparkSession, name: str, rows: DataFrame, root: str, replaced: list[str]) -> str:
+    """Write ``rows`` as a new generation that takes the place of the batches in ``replaced``.
 
     The new files are added as one partition before the old partitions are dropped from
     the catalog (their files stay), so the table exists at every moment, and a batch
-    written meanwhile is kept.  Until the old ones are dropped, a keyed scan already
-    returns the new rows, as they are newer.
+    written meanwhile is kept.  Rows keep their write time, so that a newer version
+    written meanwhile stays the newest.
 
     Rows are sorted by device and time inside each task (no extra shuffle), so
     device and time lookups on the new generation skip row groups.
     """
     cols = _data_columns(spark, name)
     target, writer = _generation(root), f"c{uuid.uuid4().hex[:16]}"
-    replaced = _partitions(spark, name)
     (
-        rows.select(*cols)
-        .withColumn(WRITTEN_AT, F.current_timestamp())
+        rows.select(*cols, WRITTEN_AT)
         .sortWithinPartitions(*[c for c in ("id", "timestamp") if c in cols])
         .write.mode("errorifexists")
         .parquet(target)
@@ -174,44 +194,69 @@ def rewrite(spark: SparkSession, name: str, rows: DataFrame, root: str, unique:
     spark.sql(f"ALTER TABLE {name} ADD PARTITION ({WRITER_ID} = '{writer}', {BATCH_ID} = 0) LOCATION '{target}'")
     if replaced:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(replaced)}")
-    mark_unique(spark, name, unique and len(_partitions(spark, name)) == 1)
     return target
 
 
+def _partition(writer_id: str, batch_id: int) -> str:
+    return f"PARTITION ({WRITER_ID} = '{writer_id}', {BATCH_ID} = {batch_id})"
+
+
 def _partitions(spark: SparkSession, name: str) -> list[str]:
     """The table's batches as ``PARTITION (...)`` clauses."""
     rows = spark.sql(f"SHOW PARTITIONS {name}").collect()
     values = [dict(part.split("=", 1) for part in r["partition"].split("/")) for r in rows]
-    return [f"PARTITION ({WRITER_ID} = '{v[WRITER_ID]}', {BATCH_ID} = {v[BATCH_ID]})" for v in values]
+    return [_partition(v[WRITER_ID], v[BATCH_ID]) for v in values]
 
 
-def upsert(batch: DataFrame, name: str, root: str, order: str = "written_at", key: str = KEY_COLUMN) -> None:
+def upsert(batch: DataFrame, name: str, order: str = "written_at", key: str = KEY_COLUMN) -> None:
     """Merge a batch of keyed rows so that each key holds its newest version.
 
     A key present in the batch takes its batch row with the greatest ``order``
     value, replacing the stored row whole (nulls included); other keys keep their
-    stored row.  The merged table is written as a new generation.  Merging the same
-    batch again changes nothing.
+    stored row.  Only the batch is reduced by key and written; the stored files stay as
+    they are until the table is compacted.  Merging the same batch again changes nothing.
     """
-    spark = batch.sparkSession
-    rewrite(spark, name, merged(scan(spark, name, keyed=True, key=key), batch, order, key), root)
+    append(latest_per_key(batch, key, [order], _data_columns(batch.sparkSession, name)), name)
 
 
-def merged(stored: DataFrame, batch: DataFrame, order: str, key: str = KEY_COLUMN) -> DataFrame:
-    """``stored`` (one row per key) with the batch's newest row in place of each key the batch holds.
+def compact(spark: SparkSession, name: str, root: str, key: str = KEY_COLUMN) -> str:
+    """Rewrite the table to one current row per key in a new generation folder."""
+    replaced = _partitions(spark, name)
+    t = spark.table(name)
+    cols = [*_data_columns(spark, name), WRITTEN_AT]
+    rows = t.select(*cols) if keys_unique(spark, name) else latest_per_key(t, key, list(HIDDEN), cols)
+    target = _replace(spark, name, rows, root, replaced)
+    mark_unique(spark, name, len(_partitions(spark, name)) == 1)
+    return target
 
-    Only the batch is reduced by key; stored rows are filtered by its keys, without a
-    shuffle of the store while those are few enough to broadcast.
-    """
-    newest = latest_per_key(batch, key, [order], stored.columns)
-    replaced = newest.select(F.col(key).alias("_replaced"))
-    kept = stored.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti")
-    return kept.unionByName(newest)
 
+def delete_where(spark: SparkSession, name: str, root: str, condition: Column, key: str = KEY_COLUMN) -> int:
+    """Delete the current rows that satisfy ``condition``, with all their versions; returns how many batches changed.
 
-def compact(spark: SparkSession, name: str, root: str, key: str = KEY_COLUMN) -> str:
-    """Rewrite the table to one current row per key in a new generation folder."""
-    return rewrite(spark, name, scan(spark, name, keyed=True, key=key), root)
+    Older versions that satisfy it go as well, so that nothing of them stays in the
+    table's files.  Only the batches that hold such rows are written anew.  A condition
+    that is null for a row keeps it.
+    """
+    condition = F.coalesce(condition, F.lit(False))
+    unique, t = keys_unique(spark, name), spark.table(name)
+    doomed = materialize(current_matching(spark, name, lambda rows: rows.where(condition), key).select(key), "deleted")
+    gone = t.join(doomed, key, "left_semi").unionByName(t.where(condition))
+    hit = gone.select(WRITER_ID, BATCH_ID).distinct().collect()  # at most one row a batch of the table
+    if not hit:
+        return 0
+    batches = spark.createDataFrame(hit, f"{WRITER_ID} string, {BATCH_ID} long")
+    kept = t.join(F.broadcast(batches), [WRITER_ID, BATCH_ID], "left_semi").where(~condition)
+    _replace(spark, name, kept.join(doomed, key, "left_anti"), root, [_partition(*r) for r in hit])
+    mark_unique(spark, name, unique)
+    return len(hit)
+
+
+def add_columns(spark: SparkSession, name: str, fields: T.StructType) -> None:
+    """Extend the table by the columns that it lacks; rows stored before have null in them."""
+    present = set(spark.table(name).columns)
+    missing = [f for f in fields if f.name not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(missing)})")
 
 
 def read_rows(spark: SparkSession, path: str, columns=TABLE_COLUMNS) -> DataFrame:

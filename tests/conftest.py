@@ -51,4 +51,5 @@ def odd() -> str:
 def no_shared_table(spark):
     """Jobs leave an existing table as it is, so each test starts without the one that they name."""
     yield
-    spark.sql("DROP TABLE IF EXISTS telemetry.readings")
+    for name in ("readings", "devices"):
+        spark.sql(f"DROP TABLE IF EXISTS telemetry.{name}")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pitwall.plans import device_jobs, ingest_jobs, log_jobs, publish_jobs
 from pitwall.plans.common import ingested, log
 from pitwall.sources import tables
-from pitwall.sources.topic_log import read_log_stream
+from pitwall.sources.topic_log import read_log_stream, write_log
 from pitwall.sources.workspace import fresh_dir
 from pitwall.streaming import generate, jobs
+from pitwall.streaming.runner import writer_id_for
 from tests.compare import rows_of_spark
 
 
@@ -158,3 +159,23 @@ def test_audit_lines_keep_any_character(spark, sf001, monkeypatch):
     monkeypatch.setattr(log_jobs, "log", lambda spark, data_dir: rows)
     lines = [r["line"] for r in log_jobs.message_log(spark, sf001).collect()]
     assert len(lines) == 2 and all(line.endswith(": a\u0000b\nc") for line in lines)
+
+
+def test_compaction_between_the_runs_of_one_stream(spark, sf001):
+    """The log grows twice; a batch retried after its rows were compacted adds nothing."""
+    log_dir, ckpt = fresh_dir(spark, "growing_log"), fresh_dir(spark, "ckpt_growing")
+    table, root = ingest_jobs.fresh_table(spark, "growing")
+    tables.create_table(spark, table, root)
+    whole, topics = log(spark, sf001), jobs.topics_of(spark, sf001, "ingest")
+    for part in (0, 1):
+        write_log(whole.where(F.pmod("offset", F.lit(2)) == part), log_dir)
+        jobs.ingest_log_folder(spark, log_dir, topics, table, ckpt, max_files_per_trigger=6)
+        batches = spark.sql(f"SHOW PARTITIONS {table}").count()
+        rows = rows_of_spark(tables.scan(spark, table))
+        tables.compact(spark, table, root)
+        assert batches > 2 and spark.sql(f"SHOW PARTITIONS {table}").count() == 1
+        assert rows_of_spark(tables.scan(spark, table)) == rows
+    want = rows_of_spark(ingest_jobs.batch_ingest(spark, sf001))
+    assert rows == want
+    tables.append(ingest_jobs.batch_ingest(spark, sf001).limit(50), table, writer_id=writer_id_for(ckpt), batch_id=0)
+    assert rows_of_spark(tables.scan(spark, table)) == want

@@ -29,9 +29,11 @@ def test_upsert_twice_changes_nothing(spark, sf001):
     store(stored_rows(spark, sf001), name, root, distinct_keys=True)
     assert tables.keys_unique(spark, name)
     batch = read_table(spark, sf001, "store_updates")
-    tables.upsert(batch, name, root)
+    tables.upsert(batch, name)
     once = rows_of_spark(tables.scan(spark, name))
-    tables.upsert(batch, name, root)
+    tables.upsert(batch, name)
+    assert rows_of_spark(tables.scan(spark, name)) == once
+    tables.compact(spark, name, root)
     assert rows_of_spark(tables.scan(spark, name)) == once
     assert tables.keys_unique(spark, name)
     tables.append(batch.limit(5), name)
@@ -77,13 +79,51 @@ def test_batch_written_during_a_compaction_is_kept(spark, sf001, monkeypatch):
     assert rows_of_spark(tables.scan(spark, name)) == rows_of_spark(rows.union(late))
 
 
-def test_merging_a_small_batch_does_not_shuffle_the_store(spark, sf001):
-    store_rows = stored_rows(spark, sf001)
-    batch = read_table(spark, sf001, "store_updates").limit(5)
-    result = tables.merged(store_rows, batch, "written_at")
-    result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def _files(spark, name):
+    return {r[0] for r in spark.table(name).select(F.input_file_name()).distinct().collect()}
+
+
+def test_merging_a_small_batch_leaves_the_stored_files_alone(spark, sf001):
+    name, root = fresh_table(spark, "merged")
+    store(stored_rows(spark, sf001), name, root, distinct_keys=True)
+    before = _files(spark, name)
+    tables.upsert(read_table(spark, sf001, "store_updates").limit(5), name)
+    assert before < _files(spark, name)
+
+
+def test_version_written_during_a_compaction_stays_the_newest(spark, sf001, monkeypatch):
+    name, root = fresh_table(spark, "newer")
+    rows = stored_rows(spark, sf001)
+    newer = rows.limit(5).withColumn("rpm", F.lit(-1))
+    want = rows_of_spark(newer)
+    store(rows, name, root)
+    listed = tables._partitions
+
+    def upsert_after_listing(spark, name):
+        found = listed(spark, name)
+        monkeypatch.setattr(tables, "_partitions", listed)
+        tables.append(newer, name)
+        return found
+
+    monkeypatch.setattr(tables, "_partitions", upsert_after_listing)
+    tables.compact(spark, name, root)
+    assert rows_of_spark(tables.scan(spark, name).where("rpm = -1")) == want
+
+
+def test_deletion_takes_all_versions_and_leaves_other_batches(spark, sf001):
+    name, root = fresh_table(spark, "deleted")
+    tables.create_table(spark, name, root)
+    some = stored_rows(spark, sf001).limit(4).drop("uuid", "id")
+    rows = spark.createDataFrame([("a", 1), ("b", 42), ("c", None), ("d", 42)], "uuid string, id int").crossJoin(some.limit(1))
+    tables.append(rows, name)
+    tables.append(rows.where("uuid = 'a'").withColumn("id", F.lit(42)), name)  # was 1, is 42: goes
+    tables.append(rows.where("uuid = 'd'").withColumn("id", F.lit(7)), name)  # was 42, is 7: stays
+    untouched = _files(spark, name) - {f for f in _files(spark, name) if spark.read.parquet(f).where("id = 42").take(1)}
+    assert tables.delete_where(spark, name, root, F.col("id") == 42) == 2
+    assert {(r["uuid"], r["id"]) for r in tables.scan(spark, name).collect()} == {("c", None), ("d", 7)}
+    assert not spark.table(name).where("id = 42").take(1)
+    assert {f for f in untouched if spark.read.parquet(f).where("id = 7").take(1)} <= _files(spark, name)
+    assert tables.delete_where(spark, name, root, F.col("id") == 42) == 0
 
 
 def test_topics_and_days_get_few_files(spark, sf001):
