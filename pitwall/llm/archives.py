@@ -135,9 +135,13 @@ def _line(data: memoryview, at: int) -> tuple[bytes, int]:
 
 def _http(block: memoryview, field: str) -> tuple[memoryview, memoryview, int | None]:
     """The HTTP head with its blank line, the payload, and the number in ``field``."""
-    head = bytes(block[:1 << 16]).find(b"\r\n\r\n") + 4
-    if head < 4 or bytes(block[:5]) != b"HTTP/":
+    if bytes(block[:5]) != b"HTTP/":
         return block[:0], block, None
+    size = 1 << 12
+    while (head := bytes(block[:size]).find(b"\r\n\r\n") + 4) < 4:
+        if size >= len(block):
+            return block[:0], block, None
+        size *= 4
     for line in bytes(block[:head]).split(b"\r\n"):
         name, _, value = line.partition(b":")
         if name.lower() == field.lower().encode() and value.strip().lstrip(b"-").isdigit():

@@ -21,6 +21,8 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 #: How many times the usual loss a text may have and still count as one in a known language.
 MARGIN = 1.5
+#: Evidence that a bit is taken to need at least; languages that the classifiers can't tell apart give less.
+LEAST_TRUST = 0.05
 
 #: Letters as they are, in lower case for A-Z; all else is one kind of space.
 _LETTER = np.array([b | 0x20 if chr(b).isalpha() and b < 0x80 else b if b >= 0x80 else 0x20 for b in range(256)], np.uint32)
@@ -46,9 +48,12 @@ def train_languages(documents: DataFrame, *, per_language: int = 1000) -> Langua
     if not languages:
         return LanguageModel([], *(np.zeros((0, 0)) for _ in range(3)))
     counts = sample.mapInArrow(_counts, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    table = np.full((len(languages), BUCKETS), 0.5)
+    table = np.zeros((len(languages), BUCKETS))
     for lang, bucket, n in counts.collect():  # at most BUCKETS for each language
         table[languages.index(lang), bucket] += n
+    # Languages weigh the same before they are smoothed, else their sample sizes would tell them apart.
+    table *= table.sum() / len(languages) / np.maximum(1, table.sum(axis=1, keepdims=True))
+    table += 0.5
     table /= table.sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
     weights = np.log(((codes > 0).T @ table) / (codes > 0).sum(axis=0)[:, None]) - np.log(
@@ -152,10 +157,11 @@ def language_report(documents: DataFrame) -> DataFrame:
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each three bytes in a row, and where each text's begin."""
+    """The bucket of the three bytes from each byte on, with two spaces after each text, and where each text's begin."""
     data, rows = text_bytes(texts)
-    codes = _LETTER[np.concatenate((data, np.full(2, 0x20, np.uint8)))]
+    codes = _LETTER[np.insert(data, np.repeat(rows[1:], 2), 0x20)]
     mixed = (codes[:-2] * np.uint32(0x9E3779B1)) ^ (codes[1:-1] * np.uint32(0x85EBCA6B)) ^ (codes[2:] * np.uint32(0xC2B2AE35))
+    mixed = mixed[np.arange(len(data)) + 2 * np.repeat(np.arange(len(rows) - 1), np.diff(rows))]
     return ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int64), rows
 
 
@@ -206,6 +212,7 @@ def _losses(margins: np.ndarray, model: LanguageModel) -> np.ndarray:
     """How far each text is from each codeword: exponential losses, weighted by how well a bit tells the language."""
     if not model.codes.size:
         return np.zeros((len(margins), len(model.languages)))
-    trust = model.trust / model.trust.sum(axis=1, keepdims=True)
-    scaled = np.clip(2 * margins / model.trust.mean(axis=0), -30, 30)
+    trust = np.maximum(model.trust, LEAST_TRUST)
+    scaled = np.clip(2 * margins / trust.mean(axis=0), -30, 30)
+    trust = trust / trust.sum(axis=1, keepdims=True)
     return np.stack([np.exp(-scaled * code) @ weight for code, weight in zip(model.codes, trust, strict=True)], axis=1)

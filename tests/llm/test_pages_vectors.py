@@ -39,6 +39,13 @@ def test_arc_becomes_warc(spark, version):
     assert (pages[5]["payload_bytes"], pages[5]["refers_to"]) == (len(LONG), 3)
 
 
+def test_long_http_heads_are_no_payload():
+    head = b"HTTP/1.1 200 OK\r\nX-Filler: %s\r\nX-Page-Id: 8\r\n\r\n" % (b"x" * 100_000)
+    parts = archives._http(memoryview(head + LONG), "X-Page-Id")
+    assert [bytes(parts[0]), bytes(parts[1]), parts[2]] == [head, LONG, 8]
+    assert bytes(archives._http(memoryview(head[:-4]), "X-Page-Id")[1]) == head[:-4]
+
+
 def test_rules_and_url_parts(spark):
     urls = {
         1: "http://A.example.org/en/17?x#y", 2: "https://example.org/es/", 3: "http://b.org/z", 4: "http://badexample.org/es/1",
