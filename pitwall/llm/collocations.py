@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import shuffle_files_dropped, stored
 from pitwall.llm.words import mix, range_hashes, runs, slices, split_words
 
 #: Punctuation and line ends, which no phrase crosses.
@@ -69,7 +69,9 @@ def collocations(
     ``a``, then by the phrase's bytes.  ``n`` is the number of words in the language.
     Languages without such phrases, and tables without rows, give none.
     """
-    frequent = stored(frequent_phrases(documents, max_words=max_words, min_count=min_count), "phrases")
+    frequent = frequent_phrases(documents, max_words=max_words, min_count=min_count)
+    with shuffle_files_dropped(documents.sparkSession):
+        frequent = stored(frequent, "phrases")
     longer = frequent.filter("words > 2").select("lang", F.explode(_inner_phrases()).alias("phrase"), F.col("n").alias("longer"))
     longer = stored(longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer")), "longer-phrases")
     kept = frequent.filter("words > 1").join(longer, ["lang", "phrase"], "left")
@@ -112,8 +114,9 @@ def _score() -> Column:
 def _phrase_filter(phrases: DataFrame) -> np.ndarray:
     """A bit for the hash of each of ``phrases``; at most FILTER_BITS / 64 rows reach the driver."""
     bit = f"pmod(phrase, {FILTER_BITS})"
-    cells = phrases.groupBy(F.expr(f"{bit} div 64").alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, cast({bit} % 64 as int)))").alias("bits"))
-    table = cells.toArrow()
+    with shuffle_files_dropped(phrases.sparkSession):
+        cells = phrases.groupBy(F.expr(f"{bit} div 64").alias("cell"))
+        table = cells.agg(F.expr(f"bit_or(shiftleft(1L, cast({bit} % 64 as int)))").alias("bits")).toArrow()
     found = np.zeros(FILTER_BITS // 64, np.int64)
     found[table["cell"].to_numpy()] = table["bits"].to_numpy()
     return found.view(np.uint64)
