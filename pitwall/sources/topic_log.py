@@ -16,7 +16,7 @@ from pitwall.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 # Up to this many subscribed names are inlined as an IN list, which Parquet can use
 # for row-group and partition pruning; longer lists fall back to a semi join.
 MAX_INLINE_TOPICS = 10_000
-# Files that one micro-batch of a log stream takes, unless it is told a number of files.
+# Bytes of files that one micro-batch of a log stream takes, unless it is told a number of files.
 BYTES_PER_TRIGGER = 64 << 30
 
 
