@@ -41,6 +41,22 @@ def with_slices(df: DataFrame, key: str, order: str, target_rows: int = 2_000_00
     ).drop("_cuts")
 
 
+def numbered(df: DataFrame, key: str, order: list[str], out: str, target_rows: int = 2_000_000) -> DataFrame:
+    """Add ``out``, which counts each key's rows from 0 without gaps along ``order``.
+
+    The first column of ``order`` must be numeric.  ``df`` is read several times, so it should be stored.
+    """
+    sliced = with_slices(df, key, order[0], target_rows)
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy(key, SLICE).agg(F.count("*").alias("_n")).select(
+        key, SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(*order))
+    return sliced.withColumn("_at", place).join(before, [key, SLICE]).withColumn(
+        out, F.col("_before") + F.col("_at") - 1
+    ).drop(SLICE, "_at", "_before")
+
+
 def previous_value(df: DataFrame, keys: list[str], order: str, bucket: Column, out: str = "prev") -> DataFrame:
     """Add the previous value of a numeric ``order`` column within each key (null for the first).
 

@@ -129,6 +129,32 @@ def reading_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minute_state(rows: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per device and minute: each channel's last known value, at most ``minutes`` minutes old.
+
+    ``rows`` are readings with a device and ``reading_time``.  A minute has a row if any
+    reading is that recent.  Of readings at the same time the smallest uuid counts.  Readings are
+    reduced to one row a minute before they are carried forward, so a busy device costs no more than others.
+    """
+    channels = [c.column for c in ALL_CHANNELS]
+    newest_first = [(-F.unix_micros("reading_time")).alias("_o"), F.col("uuid")]
+    sent = rows.groupBy("id", floor_to(F.col("reading_time"), 60).alias("minute")).agg(
+        *[F.min(F.when(F.col(c).isNotNull(), F.struct(*newest_first, F.col(c).alias("value")))).alias(c) for c in channels]
+    )
+    ages = F.explode(F.array(*[F.lit(60 * age) for age in range(minutes)])).alias("_age")
+    carried = sent.select("id", "minute", ages, *channels).withColumn("minute", F.timestamp_micros(
+        F.unix_micros("minute") + F.col("_age") * F.lit(MICROS_PER_SECOND)
+    ))
+    found = carried.groupBy("id", "minute").agg(*[F.min(c).alias(c) for c in channels])
+    return found.select("id", "minute", *[F.col(f"{c}.value").alias(c) for c in TABLE_COLUMNS if c in channels])
+
+
+def fleet_minute_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All devices on one minute grid with their last known channel values, to compare them side by side."""
+    # A repeat of a record holds the same values, so none can change the result.
+    return minute_state(timed(ingested(spark, data_dir, collapse=False)))
+
+
 def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_S) -> DataFrame:
     """Split each device's timed rows into sessions separated by more than ``gap_seconds``."""
     t = materialize(rows.select("id", "uuid", F.unix_micros("reading_time").alias("_us")), "session_rows")
@@ -515,3 +541,11 @@ SELECT id, make_timestamptz(rus - rus % 86400000000) AS day, count(*) AS reading
        max({_HOTTEST}) AS max_tire_temp, avg(CASE WHEN lag_us > 60000000 THEN 1.0 ELSE 0.0 END) AS late_share
 FROM t WHERE {_OK} GROUP BY id, rus - rus % 86400000000
 """
+
+_CHANNELS = [c for c in TABLE_COLUMNS if c not in ("uuid", "id", "timestamp")]
+_LAST_KNOWN_SQL = ", ".join(f"arg_min({c}, (-us, uuid)) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _CHANNELS)
+FLEET_MINUTE_STATE_SQL = f"""
+WITH t AS (SELECT *, {READING_US_SQL} AS us FROM ({INGESTED_ROWS_SQL}))
+SELECT id, make_timestamptz((us // 60000000 + age) * 60000000) AS "minute", {_LAST_KNOWN_SQL}
+FROM t, range(5) ages(age) WHERE id IS NOT NULL AND us IS NOT NULL GROUP BY ALL
+"""

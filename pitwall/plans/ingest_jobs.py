@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import keys, payload
 from pitwall.operators.ingest import ingest
 from pitwall.plans.common import INGESTED_ROWS_SQL, READING_COLUMNS_SQL, ingest_log, ingested, subscribed_log
-from pitwall.schemas import COORDINATES, TABLE_COLUMNS
+from pitwall.schemas import COORDINATES, KEY_COLUMN, TABLE_COLUMNS
 from pitwall.sources import tables
 from pitwall.sources.workspace import fresh_dir
 
@@ -107,6 +107,29 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str, log_id: str = "fle
     return reconcile(subscribed_log(spark, data_dir, group), stored, log_id)
 
 
+def newest_readings(log: DataFrame, name: str, log_id: str) -> DataFrame:
+    """Per topic and partition of ``log``: its newest record's offset and the row that the table holds for it.
+
+    The keys follow from the coordinates, so no payload is read.  A log has few partitions
+    (its broker lists them all), so the keys are looked up one by one in the table.
+    """
+    spark = log.sparkSession
+    newest = log.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+    wanted = newest.withColumn("_key", keys.row_key(log_id)).collect()
+    listed = spark.createDataFrame(wanted, "topic string, partition int, last_offset long, uuid string")
+    return listed.join(tables.lookup(spark, name, [r["_key"] for r in wanted]), "uuid").select(
+        "topic", "partition", "last_offset", *TABLE_COLUMNS
+    )
+
+
+def store_key_lookup(spark: SparkSession, data_dir: str, log_id: str = "fleet", group: str = "ingest") -> DataFrame:
+    """Fill a keyed table from the log and look up the newest record of every topic partition in it."""
+    name, root = fresh_table(spark, "readings_by_key")
+    tables.create_table(spark, name, root, lookup_key=KEY_COLUMN)
+    batch_ingest(spark, data_dir, log_id, group, table=name, root=root)
+    return newest_readings(subscribed_log(spark, data_dir, group), name, log_id)
+
+
 def ingest_messages(messages: DataFrame, log_id: str) -> DataFrame:
     """One keyed reading row per message of a DataFrame (topic, partition, offset, value).
 
@@ -143,3 +166,8 @@ SELECT l.topic, l.log_rows, l.records, coalesce(i.ingested_rows, 0) AS ingested_
        coalesce(i.unparsed, 0) AS unparsed
 FROM log_side l LEFT JOIN ing_side i ON i.topic = l.topic
 """
+
+STORE_KEY_LOOKUP_SQL = f"""
+SELECT topic, "partition", "offset" AS last_offset, {READING_COLUMNS_SQL} FROM ({INGESTED_ROWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset" DESC) = 1
+"""

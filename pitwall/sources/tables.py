@@ -25,6 +25,8 @@ from pitwall.sources.workspace import materialize
 # Table property: "true" while every key is known to appear once (a fresh batch
 # load or a compacted generation); any later append clears it.
 UNIQUE_KEYS = "pitwall.unique_keys"
+# Table property: the column whose values every file sums up in Bloom filters, for lookups by key.
+LOOKUP_KEY = "pitwall.lookup_key"
 
 WRITTEN_AT = "_written_at"
 WRITER_ID = "_writer_id"
@@ -55,25 +57,35 @@ def _ddl(fields) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in fields)
 
 
-def _register(spark: SparkSession, name: str, data_fields, location: str) -> None:
+def _bloom_options(lookup_key: str | None) -> dict[str, str]:
+    """Parquet options that give every row group a Bloom filter of the column, as large as its values need."""
+    if lookup_key is None:
+        return {}
+    return {f"parquet.bloom.filter.enabled#{lookup_key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def _register(spark: SparkSession, name: str, data_fields, location: str, lookup_key: str | None = None) -> None:
+    options = ", ".join(f"'{k}' '{v}'" for k, v in _bloom_options(lookup_key).items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(data_fields)}, `{WRITTEN_AT}` TIMESTAMP, "
-        f"`{WRITER_ID}` STRING, `{BATCH_ID}` BIGINT) USING parquet "
+        f"`{WRITER_ID}` STRING, `{BATCH_ID}` BIGINT) USING parquet {f'OPTIONS ({options}) ' if options else ''}"
         f"PARTITIONED BY ({WRITER_ID}, {BATCH_ID}) LOCATION '{location}'"
+        + (f" TBLPROPERTIES ('{LOOKUP_KEY}' = '{lookup_key}')" if lookup_key else "")
     )
 
 
-def create_table(spark: SparkSession, name: str, root: str, schema=TABLE_SCHEMA) -> None:
+def create_table(spark: SparkSession, name: str, root: str, schema=TABLE_SCHEMA, lookup_key: str | None = None) -> None:
     """Create the namespace and the typed table unless they exist; never drops or empties.
 
-    ``root`` is the folder under which the table's generations live.
+    ``root`` is the folder under which the table's generations live.  With ``lookup_key``,
+    :func:`lookup` by that column skips the parts of the table that lack the wanted keys.
     """
     ns = _namespace(name)
     if ns:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
     if table_exists(spark, name):
         return
-    _register(spark, name, schema.fields, _generation(root))
+    _register(spark, name, schema.fields, _generation(root), lookup_key)
 
 
 def reset_table(spark: SparkSession, name: str, root: str, schema=TABLE_SCHEMA) -> None:
@@ -124,9 +136,12 @@ def mark_unique(spark: SparkSession, name: str, unique: bool) -> None:
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{UNIQUE_KEYS}' = '{str(unique).lower()}')")
 
 
+def _property(spark: SparkSession, name: str, key: str) -> str | None:
+    return next((r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r["key"] == key), None)
+
+
 def keys_unique(spark: SparkSession, name: str) -> bool:
-    props = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
-    return any(r["key"] == UNIQUE_KEYS and r["value"] == "true" for r in props)
+    return _property(spark, name, UNIQUE_KEYS) == "true"
 
 
 def is_empty(spark: SparkSession, name: str) -> bool:
@@ -163,6 +178,48 @@ def current_matching(
     return matching(latest_per_key(versions, key, list(HIDDEN), cols)).select(*cols)
 
 
+def lookup(spark: SparkSession, name: str, wanted: list[str], key: str = KEY_COLUMN) -> DataFrame:
+    """The current rows of single keys; a key that the table lacks gives no row.
+
+    Each key is an equality that reaches the Parquet scan (a long ``IN`` list would reach it
+    as a mere range), so row groups whose Bloom filter lacks all wanted keys are not read.
+    For more keys than a plan can list, some thousands, join :func:`scan` instead.
+    """
+    terms = [F.col(key) == F.lit(k) for k in sorted(set(wanted))] or [F.lit(False)]
+    while len(terms) > 1:  # pairwise, so that the expression stays shallow
+        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + terms[len(terms) // 2 * 2:]
+    t = spark.table(name).where(terms[0])
+    cols = [c for c in t.columns if c not in HIDDEN]
+    return t.select(*cols) if keys_unique(spark, name) else latest_per_key(t, key, list(HIDDEN), cols)
+
+
+def scan_without(spark: SparkSession, name: str, writer_id: str, batch_id: int, key: str = KEY_COLUMN) -> DataFrame:
+    """The keyed scan as it is without one batch: what a retry of that batch has to start from."""
+    t = spark.table(name).where((F.col(WRITER_ID) != writer_id) | (F.col(BATCH_ID) != batch_id))
+    return latest_per_key(t, key, list(HIDDEN), [c for c in t.columns if c not in HIDDEN])
+
+
+def changes(before: DataFrame, after: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
+    """What turns ``before`` into ``after``: one row per key that differs, with ``change`` and the row's columns.
+
+    ``change`` is ``insert``, ``update`` or ``delete``; a deleted row has its old values.
+    Both sides hold each key once and have the same columns.  Nulls are equal to each other.
+    """
+    cols = before.columns
+    old = before.select(F.col(key).alias("_old_key"), F.struct(*cols).alias("_old"))
+    new = after.select(F.col(key).alias("_new_key"), F.struct(*cols).alias("_new"))
+    both = old.join(new, F.col("_old_key") == F.col("_new_key"), "full")
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    found = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return found.select(change.alias("change"), F.coalesce("_new", "_old").alias("_row")).select("change", "_row.*")
+
+
+def apply_changes(rows: DataFrame, feed: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
+    """Bring a copy of a table up to date with a change feed; applying it again changes nothing."""
+    kept = rows.join(feed.select(key), key, "left_anti").select(*rows.columns)
+    return kept.unionByName(feed.where("change != 'delete'").select(*rows.columns))
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
     """One row per key: the one with the greatest ``order`` tuple, all ``cols`` of it."""
     payload = [c for c in cols if c != key]
@@ -189,6 +246,7 @@ def _replace(spark: SparkSession, name: str, rows: DataFrame, root: str, replace
         rows.select(*cols, WRITTEN_AT)
         .sortWithinPartitions(*[c for c in ("id", "timestamp") if c in cols])
         .write.mode("errorifexists")
+        .options(**_bloom_options(_property(spark, name, LOOKUP_KEY)))
         .parquet(target)
     )
     spark.sql(f"ALTER TABLE {name} ADD PARTITION ({WRITER_ID} = '{writer}', {BATCH_ID} = 0) LOCATION '{target}'")

@@ -85,14 +85,16 @@ def keep_topics(log: DataFrame, topics: DataFrame | list[str]) -> DataFrame:
     return log.where(F.col("topic").isin(names))
 
 
-def write_log(df: DataFrame, path: str, mode: str = "append", tasks_per_topic: int | None = None) -> None:
-    """Write envelope rows to a log folder, partitioned by topic for topic pruning on read.
+def write_log(
+    df: DataFrame, path: str, mode: str = "append", tasks_per_topic: int | None = None, extra: tuple[str, ...] = ()
+) -> None:
+    """Write envelope rows, with the columns in ``extra``, to a log folder, partitioned by topic for topic pruning on read.
 
     Each topic is gathered first, so it gets few files: adaptive execution splits large
     topics by size.  Micro-batches run without it, so they name how many tasks share a topic.
     """
     cols = [c for c in ENVELOPE_COLUMNS if c in df.columns]
-    rows = df.select(*cols)
+    rows = df.select(*cols, *extra)
     if tasks_per_topic:
         rows = rows.repartition("topic", F.pmod(F.xxhash64("partition", "offset"), F.lit(tasks_per_topic)))
     else:
