@@ -92,7 +92,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
 
 
 class _Items:
-    """The suffixes of a block of items, as numbers of words in the block's own vocabulary."""
+    """The suffixes of a block of items, as numbers of words in the block's own vocabulary.
+
+    Suffixes that begin with the same window are looked up once, however often items repeat it.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         words = split_words(pa.array([text for _, text in items], pa.string()), LETTERS_DIGITS)
@@ -103,11 +106,18 @@ class _Items:
         need = np.minimum(window, sizes)[item]
         #: A zero after each item ends every match.
         self.text = np.insert(numbers + 1, words.bounds[1:], 0) if len(items) else np.zeros(1, np.int64)
+        self.item_of_word = np.repeat(np.arange(len(items)), sizes + 1)
         starts = np.flatnonzero(left >= need)
-        self.item, self.need, self.starts = item[starts], need[starts], starts + item[starts]
-        self.shortest = int(self.need.min()) if len(starts) else 0
-        self.low = _records(self.text, self.starts, window, self.need, 0)
-        self.high = _records(self.text, self.starts, window, self.need, 0xFFFFFFFF)
+        item, need, starts = item[starts], need[starts], starts + item[starts]
+        self.count, self.window = len(items), window
+        self.low, first, kind = np.unique(_records(self.text, starts, window, need, 0), return_index=True, return_inverse=True)
+        self.high = _records(self.text, starts[first], window, need[first], 0xFFFFFFFF)
+        self.need = need[first]
+        self.shortest = int(need.min()) if len(starts) else 0
+        #: The items of each window, one window after the other.
+        owners = np.unique(kind * max(1, len(items)) + item)
+        self.owner = owners % max(1, len(items))
+        self.owners = np.searchsorted(owners, np.arange(len(self.low) + 1) * max(1, len(items)))
 
 
 def _records(text: np.ndarray, starts: np.ndarray, width: int, lengths: np.ndarray | None = None, rest: int = 0) -> np.ndarray:
@@ -127,16 +137,16 @@ def _search(batches: Iterator[pa.RecordBatch], items: list, window: int, kept: l
         whole = whole.append_column("text", texts)
         for batch in slices(iter([whole]), "text"):
             words = split_words(batch.column("text"), LETTERS_DIGITS)
-            row, first, last, item, length = _matches(words, tests)
+            spans, pairs, lengths = _matches(words, tests)
             document = batch.column("document")
             before = zip(*(batch.column(c).to_pylist() for c in ("matches", "items", "longest")), strict=True)
             results = [([(m["start"], m["end"]) for m in matches], set(found), longest) for matches, found, longest in before]
-            for r, a, b, i, n in zip(row.tolist(), first.tolist(), last.tolist(), item.tolist(), length.tolist(), strict=True):
-                matches, found, longest = results[r]
-                matches.append((a, b))
+            for r, start, end in spans.tolist():
+                results[r][0].append((start, end))
+            for r, i in pairs.tolist():
                 if names[i] is not None:
-                    found.add(names[i])
-                results[r] = matches, found, max(longest, n)
+                    results[r][1].add(names[i])
+            longest = np.maximum([longest for _, _, longest in results], lengths)
             merged = [_merged(matches) for matches, _, _ in results]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -144,16 +154,17 @@ def _search(batches: Iterator[pa.RecordBatch], items: list, window: int, kept: l
                     pa.array(np.diff(words.bounds)),
                     pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array([sorted(found) for _, found, _ in results], pa.list_(pa.string())),
-                    pa.array([longest for _, _, longest in results], pa.int64()),
+                    pa.array(longest, pa.int64()),
                 ],
                 ["document", "n_words", "matches", "items", "longest"],
             )
 
 
-def _matches(words, tests: _Items) -> tuple[np.ndarray, ...]:
-    """Row, first and last word, item and length of every match of an item's suffix in the texts."""
-    nothing = tuple(np.zeros(0, np.int64) for _ in range(5))
-    if not len(tests.starts) or not len(words.hashes):
+def _matches(words, tests: _Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where items' suffixes match the texts: (row, first word, end) of each window, (row, item), and the longest match per row."""
+    rows = len(words.bounds) - 1
+    nothing = np.zeros((0, 3), np.int64), np.zeros((0, 2), np.int64), np.zeros(rows, np.int64)
+    if not len(tests.low) or not len(words.hashes):
         return nothing
     at = np.minimum(np.searchsorted(tests.vocabulary, words.hashes), len(tests.vocabulary) - 1)
     numbers = np.where(tests.vocabulary[at] == words.hashes, at + 1, 0)
@@ -165,24 +176,76 @@ def _matches(words, tests: _Items) -> tuple[np.ndarray, ...]:
     suffixes = np.flatnonzero(until >= tests.shortest)
     if not len(suffixes):
         return nothing
-    records = _records(text, suffixes, tests.low.dtype.itemsize // 4)
+    records = _records(text, suffixes, tests.window)
     order = np.argsort(records, kind="stable")
     records, suffixes = records[order], suffixes[order]
     low, high = np.searchsorted(records, tests.low), np.searchsorted(records, tests.high, "right")
-    count = high - low
-    test = np.repeat(np.arange(len(count)), count)
-    place = suffixes[np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)]
-    # Follow each match as far as it runs.
-    length = tests.need[test].copy()
-    going = np.arange(len(test))
-    ends = np.concatenate((text, [0]))
-    while len(going):
-        ours = ends[np.minimum(place[going] + length[going], len(text))]
-        going = going[(ours > 0) & (ours == tests.text[tests.starts[test[going]] + length[going]])]
-        length[going] += 1
-    row = np.searchsorted(words.bounds[1:] + np.arange(len(words.bounds) - 1), place, "left")
+    window, index = _expanded(low, high)
+    if not len(window):
+        return nothing
+    place, need = suffixes[index], tests.need[window]
+    row = np.searchsorted(words.bounds[1:] + np.arange(rows), place, "left")
     first = place - row - words.bounds[row]
-    return row, first, first + tests.need[test], tests.item[test], length
+
+    # A text that repeats a window names its items once.
+    named = np.unique(row * len(tests.low) + window)
+    of_row, of_window = np.divmod(named, len(tests.low))
+    which, owner = _expanded(tests.owners[of_window], tests.owners[of_window + 1])
+    pairs = np.unique(of_row[which] * tests.count + tests.owner[owner])
+    pairs = np.stack(np.divmod(pairs, tests.count), 1)
+
+    longest = np.zeros(rows, np.int64)
+    np.maximum.at(longest, row, need)
+    # Every match lies within words that windows cover, and in an item found.
+    cover = np.zeros(len(text) + 1, np.int64)
+    np.add.at(cover, place, 1)
+    np.add.at(cover, place + need, -1)
+    hit = np.cumsum(cover[:-1]) > 0
+    kept = hit | np.append(False, hit[:-1])
+    found = np.zeros(tests.count, bool)
+    found[pairs[:, 1]] = True
+    runs = _longest_common(np.where(hit, text, 0)[kept], tests.text[found[tests.item_of_word]])
+    row_of = np.repeat(np.arange(rows), np.diff(words.bounds) + 1)[kept]
+    whole = runs >= tests.window
+    np.maximum.at(longest, row_of[whole], runs[whole])
+    return np.stack((row, first, first + need), 1), pairs, longest
+
+
+def _expanded(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All indexes of the ranges ``low`` to ``high``, each with the number of its range."""
+    count = high - low
+    return np.repeat(np.arange(len(count)), count), np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+
+
+def _longest_common(text: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """For each place in ``text``, how many words from there on also stand somewhere in ``items``; zeros match nothing.
+
+    One suffix array holds both, built by doubling: ``ranks[k]`` orders suffixes by their
+    first 2^k words.  The longest match of a suffix is with the item suffix next before or after it.
+    """
+    both = np.concatenate((text, items, [0]))
+    ends = np.flatnonzero(both == 0)
+    both[ends] = both.max() + 1 + np.arange(len(ends))
+    ranks = [np.unique(both, return_inverse=True)[1].astype(np.int32)]
+    while ranks[-1].max() + 1 < len(both):
+        width = 1 << (len(ranks) - 1)
+        then = np.zeros(len(both), np.int64)
+        then[:-width] = ranks[-1][width:] + 1
+        ranks.append(np.unique(ranks[-1] * np.int64(len(both) + 1) + then, return_inverse=True)[1].astype(np.int32))
+    order = np.argsort(ranks[-1])
+    from_items = order >= len(text)
+    at = np.arange(len(both))
+    before = np.maximum.accumulate(np.where(from_items, at, -1))
+    after = np.minimum.accumulate(np.where(from_items, at, len(both))[::-1])[::-1]
+    longest = np.zeros(len(both), np.int64)
+    for near in (before, after):
+        has = ~from_items & (near >= 0) & (near < len(both))
+        ours, theirs = order[has], order[near[has]]
+        length = np.zeros(len(ours), np.int64)
+        for k in range(len(ranks) - 1, -1, -1):
+            length += (ranks[k][ours + length] == ranks[k][theirs + length]).astype(np.int64) << k
+        longest[ours] = np.maximum(longest[ours], length)
+    return longest[:len(text)]
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
