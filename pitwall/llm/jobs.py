@@ -62,7 +62,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by rules and host reputation."""
-    return url_reputation.page_verdicts(_table(spark, data_dir, "pages"), _table(spark, data_dir, "labels"))
+    return url_reputation.page_verdicts(_table(spark, data_dir, "pages"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

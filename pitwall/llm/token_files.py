@@ -25,6 +25,8 @@ MAGIC = 0x31534B54
 #: A shard is closed once it holds so many ids; its file stays below 100 MB for texts of usual length.
 SHARD_IDS = 8_000_000
 
+_DOCUMENT = "doc_id long, part long, shard long, start long, ids binary"
+
 _HEADER = np.dtype([
     ("magic", "<u4"), ("id_bytes", "<u4"), ("part", "<u4"), ("shard", "<u4"),
     ("documents", "<u8"), ("keyless", "<u8"), ("ids", "<u8"), ("levels", "<u8"),
@@ -149,7 +151,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(_documents, "doc_id long, part long, shard long, start long, ids binary")
+    return files.mapInArrow(_documents, _DOCUMENT)
+
+
+def find_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The documents with these keys, as :func:`read_token_files` gives them, found through the index of every shard.
+
+    A key that no shard holds gives no row; one that is repeated gives the first document of each shard that holds it.
+    """
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return files.mapInArrow(partial(_documents, wanted=np.unique(np.array(doc_ids, "<i8"))), _DOCUMENT)
 
 
 def token_file_listing(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -193,24 +204,26 @@ def _build(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_b
         yield closed()
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             shard = Shard(content.as_buffer())
             keyless = int(shard.header["keyless"])
-            numbers = np.arange(len(shard.keys))
-            found = shard.find(shard.keys[keyless:])
-            # A repeated key leads to its first document; the others are read by number.
-            first = found == numbers[keyless:]
-            if (found < 0).any() or not np.array_equal(shard.keys[found], shard.keys[keyless:]):
-                raise ValueError("a key of the shard is not in its index")
-            numbers[keyless:][first] = found[first]
+            if wanted is None:
+                keys = shard.keys[keyless:]
+                found = shard.find(keys)
+                if (found < 0).any():
+                    raise ValueError("a key of the shard is not in its index")
+                # The index leads to the first document of a repeated key; the others follow it.
+                numbers = np.concatenate((np.arange(keyless), found + np.arange(len(keys)) - np.searchsorted(keys, keys)))
+            else:
+                found = shard.find(wanted)
+                numbers = found[found >= 0]
             for at in range(0, len(numbers), 1000):
                 some = numbers[at:at + 1000]
-                keys = pa.array(shard.keys[some], mask=some < keyless)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        keys,
+                        pa.array(shard.keys[some], mask=some < keyless),
                         pa.array(np.full(len(some), int(shard.header["part"]))),
                         pa.array(np.full(len(some), int(shard.header["shard"]))),
                         pa.array(shard.starts[some]),

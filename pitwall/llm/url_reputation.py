@@ -1,6 +1,7 @@
 """Allow or block pages by rules and by the reputation of their hosts.
 
-Few pages of a host are labelled, so its rate of bad pages is estimated by empirical
+Pages that a rule decides are the labelled outcomes from which the others are judged.
+Few pages of a host may be labelled, so its rate of bad pages is estimated by empirical
 Bayes: a host is assumed to be like its registered domain, a domain like its suffix, and
 a suffix like all pages, each to the degree that the labels show such likeness.
 """
@@ -30,6 +31,12 @@ RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+#: Suffixes of two parts under which anyone can register a domain.
+LONG_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp",
+    "co.kr", "or.kr", "com.br", "com.cn", "com.tw", "com.mx", "com.ar", "com.tr", "co.in", "co.za", "co.il",
+)
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -76,13 +83,15 @@ def host_reputation(outcomes: DataFrame, *, long_suffixes: tuple[str, ...] = ())
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     mean = ((total["k"] or 0) + 0.5) / ((total["n"] or 0) + 1)
 
-    suffixes = _shrunk(suffixes.withColumn("prior", F.lit(mean))).select("suffix", F.col("rate").alias("prior"))
-    domains = _shrunk(domains.join(stored(suffixes, "suffix-rates"), "suffix")).select("domain", F.col("rate").alias("prior"))
+    known = F.lit((total["n"] or 0) + 1.0)
+    above = F.col("rate").alias("prior"), F.col("weight").alias("known")
+    suffixes = _shrunk(suffixes.withColumn("prior", F.lit(mean)).withColumn("known", known)).select("suffix", *above)
+    domains = _shrunk(domains.join(stored(suffixes, "suffix-rates"), "suffix")).select("domain", *above)
     return _shrunk(hosts.join(stored(domains, "domain-rates"), "domain")).select("host", "rate", "spread")
 
 
 def judge_pages(
-    pages: DataFrame, reputation: DataFrame, *, rules: tuple[UrlRule, ...] = RULES, limit: float = 0.5, deviations: float = 1.645
+    pages: DataFrame, reputation: DataFrame, *, rules: tuple[UrlRule, ...] = RULES, limit: float = 0.8, deviations: float = 1.645
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
@@ -98,29 +107,30 @@ def judge_pages(
     )
 
 
-def page_verdicts(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge all pages; a labelled page is bad if it is toxic or of low quality.
+def page_verdicts(pages: DataFrame, *, rules: tuple[UrlRule, ...] = RULES, long_suffixes: tuple[str, ...] = LONG_SUFFIXES) -> DataFrame:
+    """Judge all rows of ``pages(page_id, url)``, those without a rule by what the rules say of their host's other pages.
 
-    ``labels(doc_id, quality, toxic)`` names pages by ``page_id``.  Of repeated labels the
-    worst counts.
+    A host with many blocked pages, or one that is new but of a domain with such hosts,
+    loses its other pages too.  Null urls have an empty host, which no rule fits, and are
+    allowed; repeated rows count and return each time; an empty table gives no rows.
     """
-    bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    labels = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.max(bad).alias("bad"))
-    outcomes = pages.select("page_id", host_of("url").alias("host")).join(labels, "page_id", "left")
-    return judge_pages(pages, host_reputation(outcomes.select("host", "bad")))
+    parts = pages.select(host_of("url").alias("host"), path_of("url").alias("path"))
+    outcomes = parts.select("host", (rule_of(F.col("host"), F.col("path"), rules)["verdict"] == "block").alias("bad"))
+    return judge_pages(pages, host_reputation(outcomes, long_suffixes=long_suffixes), rules=rules)
 
 
 def _shrunk(groups: DataFrame) -> DataFrame:
-    """Add the mean and deviation of the beta posterior, given each group's ``n``, ``k`` and ``prior`` mean.
+    """Add the mean, deviation and weight of the beta posterior, given each group's ``n``, ``k`` and ``prior`` mean.
 
     The prior counts as many labels as fit the scatter of the groups' rates around it
-    (method of moments for the beta-binomial).
+    (method of moments for the beta-binomial), but no more than the ``known`` ones it rests on.
     """
     chance = F.col("prior") * (1 - F.col("prior"))
     scatter = F.sum(F.when(F.col("n") > 0, F.col("n") * (F.col("k") / F.col("n") - F.col("prior")) ** 2 - chance))
     moments = groups.agg(scatter.alias("excess"), F.sum(F.when(F.col("n") > 0, chance * (F.col("n") - 1))).alias("room")).first()
     likeness = (moments["excess"] or 0) / moments["room"] if moments["room"] else 0
     labels = 1 / min(max(likeness, 1e-4), 0.5) - 1
+    labels = F.least(F.lit(float(labels)), "known")
     weight = F.col("n") + labels
     rate = (F.col("k") + labels * F.col("prior")) / weight
-    return groups.withColumn("rate", rate).withColumn("spread", F.sqrt(F.col("rate") * (1 - F.col("rate")) / (weight + 1)))
+    return groups.withColumn("rate", rate).withColumn("weight", weight).withColumn("spread", F.sqrt(F.col("rate") * (1 - F.col("rate")) / (weight + 1)))

@@ -52,14 +52,22 @@ def test_rules_and_url_parts(spark):
         5: "ftp://q.com/de/1", 6: "http://q.com", 7: None, 8: "no scheme", 9: "http://a.b?u=http://c.com/de/",
     }
     pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
-    labels = spark.createDataFrame([(1, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int")
-    found = {r["page_id"]: tuple(r)[1:] for r in url_reputation.page_verdicts(pages, labels).collect()}
+    found = {r["page_id"]: tuple(r)[1:] for r in url_reputation.page_verdicts(pages).collect()}
     assert found == {
         1: ("a.example.org", "/en/17", "example.org/en/1", "block"), 2: ("example.org", "/es/", "example.org/es/", "block"),
         3: ("b.org", "/z", "org/", "allow"), 4: ("badexample.org", "/es/1", "org/", "allow"), 5: ("q.com", "/de/1", "com/de/", "block"),
         6: ("q.com", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow"), 9: ("a.b", "", None, "allow"),
     }
-    assert url_reputation.page_verdicts(pages.limit(0), labels).collect() == []
+    assert url_reputation.page_verdicts(pages.limit(0)).collect() == []
+
+
+def test_a_host_with_many_blocked_pages_loses_its_others(spark):
+    urls = [f"http://{host}.com/{'de' if k % 20 < bad else 'fr'}/{k}" for host, bad in (("www.bad", 19), ("good", 1)) for k in range(200)]
+    urls += ["http://www.bad.com/about", "http://good.com/about", "http://new.com/about", "http://new.net"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r["page_id"]]: (r["rule"], r["verdict"]) for r in url_reputation.page_verdicts(pages).collect()}
+    assert [found[url] for url in urls[-4:]] == [(None, "block"), (None, "allow"), (None, "allow"), (None, "allow")]
+    assert found[urls[0]] == ("com/de/", "block") and found[urls[399]] == ("com/fr/", "allow")
 
 
 def test_reputation_of_bad_hosts(spark):

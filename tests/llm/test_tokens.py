@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -69,8 +70,15 @@ def test_patterns_use_up_the_demand_with_little_waste(scale):
     assert 128 * sum(times for _, times in patterns) <= 1.01 * sum(length * n for length, n in demand.items()) + 256
 
 
-def test_token_files_round_trip(spark, monkeypatch, path, expected):
-    monkeypatch.setattr(token_files, "SHARD_IDS", 50)
+@pytest.fixture
+def several_shards(spark):
+    """Each partition of the documents writes a shard of its own."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_token_files_round_trip(spark, several_shards, path, expected):
     target = fresh_dir(spark, "tokens")
     more = spark.createDataFrame([(None, "no id", 0, 0), (3, "again", 0, 0)], documents(spark).schema)
     token_files.write_token_files(documents(spark).union(more), path, target)
@@ -79,6 +87,16 @@ def test_token_files_round_trip(spark, monkeypatch, path, expected):
     assert len(rows) == len(ODD) + 2
     assert {(i, np.array(ids, "<u4").tobytes()) for i, ids in enumerate(expected)} < found
     assert None in {i for i, _ in found}
+    some = token_files.find_documents(spark, target, [7, 0, 13, 7, 99]).collect()
+    assert {(r["doc_id"], r["ids"]) for r in some} == {(i, np.array(expected[i], "<u4").tobytes()) for i in (0, 7, 13)}
+    assert len({(r["part"], r["shard"]) for r in some}) > 1 and len(some) == 3
+
+
+def test_listing_counts_ids_over_all_shards(spark, several_shards, path, expected):
+    rows = token_files.token_file_listing(documents(spark), path).orderBy("doc_id").collect()
+    sizes = [len(ids) for ids in expected]
+    assert [(r["start"], r["n_tokens"]) for r in rows] == [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
+    assert [r["ids_crc32"] for r in rows] == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in expected]
 
 
 def test_shards_find_documents_by_key():
