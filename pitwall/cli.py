@@ -14,11 +14,24 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import device_jobs, ingest_jobs, log_jobs, model_jobs, publish_jobs, store_jobs
+from pitwall.plans import (
+    curation_jobs,
+    device_jobs,
+    ingest_jobs,
+    log_jobs,
+    model_jobs,
+    publish_jobs,
+    registry_jobs,
+    store_jobs,
+    upkeep_jobs,
+)
 from pitwall.streaming import generate
 from pitwall.streaming import jobs as stream_jobs
 
-MODULES = (ingest_jobs, log_jobs, device_jobs, store_jobs, publish_jobs, model_jobs, stream_jobs, generate)
+MODULES = (
+    ingest_jobs, log_jobs, device_jobs, store_jobs, upkeep_jobs, curation_jobs, registry_jobs, publish_jobs, model_jobs,
+    stream_jobs, generate,
+)
 
 
 def available_jobs() -> dict:

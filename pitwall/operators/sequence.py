@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 SLICE = "_slice"
-# Quantiles taken of a busy key's rows; a slice is bounded by one step of them at least.
+# Quantiles taken of a busy key's rows at least; the busiest key gets several for each of its slices.
 QUANTILES = 1024
+QUANTILES_PER_SLICE = 4
 
 
 def with_slices(df: DataFrame, key: str, order: str, target_rows: int = 2_000_000) -> DataFrame:
@@ -28,12 +29,14 @@ def with_slices(df: DataFrame, key: str, order: str, target_rows: int = 2_000_00
     outliers nor bursts of any key change how many rows a slice holds.  Rows with equal
     ``order`` share a slice.  The cut points number about one per ``target_rows`` rows of ``df``.
     """
-    busy = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > target_rows)
-    shares = [i / QUANTILES for i in range(1, QUANTILES)]
-    cuts = df.select(key, order).join(busy, key).groupBy(key, "_n").agg(
-        F.percentile_approx(order, shares, 10 * QUANTILES).alias("_q")
+    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
+    largest = counts.agg(F.max("_n")).first()[0] or 0
+    quantiles = max(QUANTILES, QUANTILES_PER_SLICE * -(-largest // target_rows))
+    shares = [i / quantiles for i in range(1, quantiles)]
+    cuts = df.select(key, order).join(counts.where(F.col("_n") > target_rows), key).groupBy(key, "_n").agg(
+        F.percentile_approx(order, shares, 10 * quantiles).alias("_q")
     )
-    step = F.greatest(F.lit(1), F.floor(F.lit(QUANTILES * target_rows) / F.col("_n")))
+    step = F.greatest(F.lit(1), F.floor(F.lit(quantiles * target_rows) / F.col("_n")))
     cuts = cuts.select(key, F.filter("_q", lambda _, i: (i + 1) % step == 0).alias("_cuts"))
     below = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
     return df.join(cuts, key, "left").withColumn(

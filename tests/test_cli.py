@@ -10,7 +10,7 @@ from tests.compare import rows_of_spark
 
 def test_jobs_are_found():
     jobs = cli.available_jobs()
-    for name in ("batch_ingest", "device_sessions", "stream_ingest", "telemetry_generate_stream", "table_upsert"):
+    for name in ("batch_ingest", "device_sessions", "stream_ingest", "telemetry_generate_stream", "table_upsert", "store_change_feed", "topic_reroute"):
         assert name in jobs
     assert "fresh_table" not in jobs and "ingest_messages" not in jobs
 

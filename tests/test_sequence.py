@@ -5,6 +5,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from pitwall.operators import sequence
 from pitwall.operators.aggregates import exact_median
 from pitwall.operators.sequence import (
     SLICE,
@@ -85,6 +86,13 @@ def test_slices_hold_few_rows_whatever_the_clocks_say(spark):
         assert k != next_k or hi < lo
 
 
+def test_slices_of_the_busiest_key_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "QUANTILES", 4)
+    rows = spark.range(20_000).select(F.lit(1).alias("k"), F.col("id").alias("t"))
+    sizes = [r["count"] for r in with_slices(rows, "k", "t", target_rows=500).groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 600
+
+
 def test_device_reports_are_the_same_for_any_slice_size(spark, sf001, monkeypatch):
     reports = [device_jobs.device_sessions, device_jobs.gear_shift_events, device_jobs.rpm_moving_average,
                device_jobs.reading_interval_gaps]
