@@ -1,6 +1,7 @@
 """Streaming jobs: the stream ends where the batch job does, and restarts change nothing."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -95,6 +96,19 @@ def test_stream_dedup_keeps_first_delivery(spark, sf001):
     )
 
 
+def test_an_older_delivery_in_a_later_batch_wins_also_when_retried(spark):
+    table, root = ingest_jobs.fresh_table(spark, "firsts")
+    tables.create_table(spark, table, root, jobs.FIRST_DELIVERY_SCHEMA)
+    handle = jobs.first_delivery_sink(table, "checkpoint")
+    columns = "digest string, size int, topic string, timestamp timestamp, partition int, offset long"
+    newer, older = (datetime(2026, 1, day) for day in (2, 1))
+    for batch_id, rows in ((0, [("a", 1, "t", newer, 0, 5), ("b", 1, "t", newer, 0, 6)]), (1, [("a", 1, "t", older, 0, 7)]), (1, [("a", 1, "t", older, 0, 7)])):
+        handle(spark.createDataFrame(rows, columns), batch_id)
+    stored = tables.scan(spark, table, keyed=False)
+    assert stored.count() == 3
+    assert {(r["digest"], r["offset"]) for r in jobs.first_deliveries(stored).collect()} == {("a", 7), ("b", 6)}
+
+
 def test_generator_stream_equals_table_and_resumes(spark, sf001):
     devices = spark.read.parquet(os.path.join(sf001, "devices.parquet"))
     out, ckpt = fresh_dir(spark, "gen"), fresh_dir(spark, "ckpt")
