@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import device_jobs, ingest_jobs, log_jobs, publish_jobs
@@ -153,6 +154,22 @@ def test_ingest_health_accounts_for_every_record(spark, sf001):
     assert sum(r["unparsed"] for r in health) >= unparsed_records
 
 
+@pytest.fixture(scope="module")
+def in_folders(spark, sf001) -> str:
+    """The same tables, with the topic log as a folder of several files."""
+    folder = fresh_dir(spark, "tables")
+    log(spark, sf001).repartition(3).write.parquet(f"{folder}/topic_log.parquet")
+    spark.read.parquet(f"{sf001}/subscriptions.parquet").write.parquet(f"{folder}/subscriptions.parquet")
+    return folder
+
+
+def test_a_log_of_several_files_is_relayed_and_ingested_whole(spark, sf001, in_folders):
+    rows = jobs.relay_then_ingest(spark, in_folders)
+    assert rows.count() > 0
+    _same(rows, jobs.relay_then_ingest(spark, sf001))
+    _same(jobs.stream_ingest(spark, in_folders), ingest_jobs.batch_ingest(spark, sf001))
+
+
 def test_records_count_in_whatever_order_files_arrive(spark, sf001, monkeypatch):
     """One file per micro-batch, newest first, and every record of the last one a second time."""
     folder = fresh_dir(spark, "shuffled_log")
