@@ -170,6 +170,21 @@ def test_a_log_of_several_files_is_relayed_and_ingested_whole(spark, sf001, in_f
     _same(jobs.stream_ingest(spark, in_folders), ingest_jobs.batch_ingest(spark, sf001))
 
 
+@pytest.fixture(scope="module")
+def no_records(spark, sf001) -> str:
+    """Tables of which the topic log is a folder without files."""
+    folder = fresh_dir(spark, "no_records")
+    os.makedirs(f"{folder.removeprefix('file:')}/topic_log.parquet")
+    spark.read.parquet(f"{sf001}/subscriptions.parquet").write.parquet(f"{folder}/subscriptions.parquet")
+    return folder
+
+
+def test_health_of_a_log_of_several_files_and_of_none(spark, sf001, in_folders, no_records):
+    health = jobs.stream_ingest_health(spark, in_folders)
+    assert health.agg(F.sum("records")).first()[0] == log_jobs.topic_filter(spark, sf001).count()
+    assert jobs.stream_ingest_health(spark, no_records).collect() == []
+
+
 def test_records_count_in_whatever_order_files_arrive(spark, sf001, monkeypatch):
     """One file per micro-batch, newest first, and every record of the last one a second time."""
     folder = fresh_dir(spark, "shuffled_log")
