@@ -190,6 +190,11 @@ def test_relay_of_a_log_of_several_files_and_of_none(spark, sf001, in_folders, n
     assert jobs.topic_relay(spark, no_records).collect() == []
 
 
+def test_stream_scan_of_a_log_of_several_files_and_of_none(spark, sf001, in_folders, no_records):
+    _same(jobs.topic_stream_scan(spark, in_folders), log_jobs.topic_filter(spark, sf001))
+    assert jobs.topic_stream_scan(spark, no_records).collect() == []
+
+
 def test_records_count_in_whatever_order_files_arrive(spark, sf001, monkeypatch):
     """One file per micro-batch, newest first, and every record of the last one a second time."""
     folder = fresh_dir(spark, "shuffled_log")
