@@ -190,9 +190,10 @@ def _build(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_b
         content = shard_bytes(pa.concat_arrays(keys), starts, np.concatenate(ids), id_bytes, part, shard)
         return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text", 1 << 20):
         found, bounds = encode(batch.column("text"))
-        keys.append(batch.column("doc_id"))
+        # A copy, as the column itself would keep the texts of its batch in memory until the shard is closed.
+        keys.append(batch.column("doc_id").take(np.arange(batch.num_rows)))
         counts.append(np.diff(bounds))
         ids.append(found.astype(f"<u{id_bytes}"))
         size += len(found)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from pitwall.llm.words import NON_SPACE, range_hashes, text_bytes
 
 #: Distinct pieces of text whose ids a worker keeps; beyond it the memory starts afresh.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 #: White space beyond ASCII, in UTF-8.  A text that holds any is encoded in one piece.
 _WIDE_SPACE = re.compile(
