@@ -71,6 +71,16 @@ def test_numbers_have_no_gaps_across_slices(spark):
         assert [r["n"] for r in got if r["k"] == key] == list(range(size))
 
 
+def test_minute_state_carries_any_value_without_sorting_the_carried_rows(spark):
+    least, most = -(2**31), 2**31 - 1
+    channels = {c: least if k % 2 else most for k, c in enumerate(c for c in TABLE_COLUMNS if c not in ("uuid", "id", "timestamp"))}
+    rows = spark.createDataFrame([("a", 1)], "uuid string, id int").withColumn("reading_time", F.lit("2026-04-10 00:00:30").cast("timestamp"))
+    state = device_jobs.minute_state(rows.select("*", *[F.lit(v).cast("int").alias(c) for c, v in channels.items()]))
+    assert [{c: r[c] for c in channels} for r in state.collect()] == [channels] * 5
+    plan = state._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan[:plan.index("Generate")]
+
+
 def test_minute_state_takes_each_channel_from_its_own_latest_reading(spark):
     others = [f"cast(null as int) {c}" for c in TABLE_COLUMNS if c not in ("uuid", "id", "timestamp", "gear", "rpm")]
     made = [("b", "12:00:10", 2, 7000), ("a", "12:00:10", 3, None), ("c", "12:02:59", None, 8000), ("d", "12:09:00", None, None)]
