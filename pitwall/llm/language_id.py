@@ -38,20 +38,17 @@ class LanguageModel:
     trust: np.ndarray
 
 
-def train_languages(documents: DataFrame, *, per_language: int = 1000) -> LanguageModel:
-    """Learn from ``documents(text, lang)``; rows without text or language are left out.
-
-    About ``per_language`` documents of each language are used, drawn by a hash of their
-    text; of a language with fewer, all.
-    """
-    languages, sample = _labelled_sample(documents, per_language)
+def train_languages(documents: DataFrame) -> LanguageModel:
+    """Learn from all of ``documents(text, lang)``; rows without text or language are left out."""
+    counts = _labelled(documents).mapInArrow(_counts, "lang string, bucket int, n long").groupBy("lang", "bucket")
+    found = counts.agg(F.sum("n").alias("n")).collect()  # at most BUCKETS for each language, and one for its name
+    languages = sorted({lang for lang, _, _ in found})
     if not languages:
         return LanguageModel([], *(np.zeros((0, 0)) for _ in range(3)))
-    counts = sample.mapInArrow(_counts, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = np.zeros((len(languages), BUCKETS))
-    for lang, bucket, n in counts.collect():  # at most BUCKETS for each language
+    for lang, bucket, n in found:
         table[languages.index(lang), bucket] += n
-    # Languages weigh the same before they are smoothed, else their sample sizes would tell them apart.
+    # Languages weigh the same before they are smoothed, else the amounts of their texts would tell them apart.
     table *= table.sum() / len(languages) / np.maximum(1, table.sum(axis=1, keepdims=True))
     table += 0.5
     table /= table.sum(axis=1, keepdims=True)
@@ -62,27 +59,21 @@ def train_languages(documents: DataFrame, *, per_language: int = 1000) -> Langua
     return LanguageModel(languages, codes, np.ascontiguousarray(weights.T, np.float32), np.abs(table @ weights.T))
 
 
-def _labelled_sample(documents: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
+def _labelled(documents: DataFrame) -> DataFrame:
     labelled = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    labelled = labelled.filter("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    shares = {r["lang"]: per_language / r["n"] for r in sizes.collect()}
-    if not shares:
-        return [], labelled
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    return sorted(shares), labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    return labelled.filter("lang is not null and text is not null")
 
 
-def usual_losses(documents: DataFrame, model: LanguageModel, *, per_language: int = 1000) -> dict[int, float]:
-    """The loss that 99 % of the labelled texts of a size stay below, by the binary logarithm of their bytes.
+def usual_losses(documents: DataFrame, model: LanguageModel) -> dict[int, float]:
+    """The loss that 99 % of all labelled texts of a size stay below, by the binary logarithm of their bytes.
 
     Short texts tell less, so a size is never given less than a longer one, and a size
     without labelled texts is given as much as the next shorter one that has some.
     """
-    _, sample = _labelled_sample(documents, per_language)
-    found = identify_languages(sample, model).filter("loss is not null").groupBy(_size("document.text").alias("size"))
+    sized = _labelled(documents).withColumn("size", _size("text"))
+    found = identify_languages(sized, model, carry=["size"]).filter("loss is not null")
     usual, most = {}, 0.0
-    for size, loss in sorted(found.agg(F.percentile_approx("loss", 0.99, 10000)).collect(), reverse=True):
+    for size, loss in sorted(found.groupBy("document.size").agg(F.percentile_approx("loss", 0.99, 10000)).collect(), reverse=True):
         usual[size] = most = max(most, loss)
     for size in range(min(usual, default=0), max(usual, default=0)):
         usual.setdefault(size + 1, usual[size])
@@ -173,7 +164,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
             np.add.at(totals[lang], buckets[a:b], 1)
     for lang, total in totals.items():
-        found = np.flatnonzero(total)
+        # A language that has only empty texts is named all the same.
+        found = np.union1d(np.flatnonzero(total), 0)
         yield pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(found)), pa.array(found.astype(np.int32)), pa.array(total[found])], ["lang", "bucket", "n"]
         )
