@@ -12,6 +12,8 @@ from pitwall.plans.publish_jobs import GENERATED_COLUMNS, reading_columns
 from pitwall.sources.workspace import fresh_dir, materialize
 
 TICK_DIR = "tick"
+#: Devices that one task draws in a tick, well under a second of work.
+DEVICES_PER_TASK = 10_000
 
 
 def tick_sink(ids: DataFrame, out: str, ticks: int, seed: int, start: str, interval_s: int,
@@ -42,14 +44,22 @@ def tick_sink(ids: DataFrame, out: str, ticks: int, seed: int, start: str, inter
     return handle
 
 
+def device_ids(devices: DataFrame) -> DataFrame:
+    """The distinct ids, stored in as many parts as a tick needs tasks.
+
+    The stream's own plans run without adaptive execution, so a tick starts one task for
+    each part: few for a small fleet, more as it grows.
+    """
+    ids = materialize(devices.select(F.col("device_id").alias("id")).distinct(), "device_ids")
+    return materialize(ids.repartition(max(1, -(-ids.count() // DEVICES_PER_TASK))), "device_ids")
+
+
 def run_generator(spark: SparkSession, devices: DataFrame, out: str, checkpoint: str, ticks: int = 720,
                   seed: int = 7, start: str = "2026-04-10T00:00:00Z", interval_s: int = 5,
                   trigger_interval: str = "0 seconds") -> None:
     """Emit ticks until the last one is written; restarting on the same checkpoint continues at the next tick."""
     finished = threading.Event()
-    # Stored once: the stream's own plans run without adaptive execution, so each tick would
-    # otherwise start as many tasks as the session has shuffle partitions, however few devices.
-    ids = materialize(devices.select(F.col("device_id").alias("id")).distinct(), "device_ids")
+    ids = device_ids(devices)
     source = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", 1)

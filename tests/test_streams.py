@@ -120,6 +120,14 @@ def test_generator_stream_equals_table_and_resumes(spark, sf001):
     _same(got, want)
 
 
+def test_a_large_fleet_is_drawn_by_several_tasks(spark):
+    devices = spark.range(2 * generate.DEVICES_PER_TASK + 1).withColumnRenamed("id", "device_id")
+    ids = generate.device_ids(devices.union(devices))
+    assert ids.rdd.getNumPartitions() == 3
+    assert ids.count() == ids.distinct().count() == devices.count()
+    assert generate.device_ids(devices.limit(5)).rdd.getNumPartitions() == 1
+
+
 def test_one_file_per_trigger_equals_batch(spark, sf001):
     log_dir = fresh_dir(spark, "split_log")
     log(spark, sf001).repartition(5).write.parquet(log_dir)
