@@ -255,3 +255,19 @@ def test_parse_is_case_insensitive_safe(spark):
         assert r["brake"] == 5 and list(r.asDict()) == list(TABLE_COLUMNS)
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+def test_plain_payloads_are_read_at_once_as_the_full_parse_reads_them(spark):
+    # Made-up payloads; only the first four are plain.
+    texts = [
+        '{"id": 5, "timestamp": "2026-01-01", "rpm": -7, "tire_temps": {"front_left": 3, "rear_right": 4}}',
+        ' {"tire_temps":{},"Brake":1,"id":2,"id":3} \n', "{}", '{"timestamp":"é } ] , {"}',
+        '{"id":5.0}', '{"id":"5"}', '{"id":5,}', '{"id":05}', '{"id":5} {}', '{"id":5}]', '{"id":5} ', '{"id":5 "rpm":6}', '{"id":3000000000}',
+        '{"id":1,"id":"x"}', '{"other":1,"id":2}', '{"timestamp":"a\\u0041"}', '{"tire_temps":"{\\"front_left\\":3}"}', '{"id":1,"tire_temps":{"front_left":', "", None,
+    ]
+    rows = spark.createDataFrame([(i, None if t is None else t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    full = payload.parse_payload("value")
+    full = full.withField("tire_temps", payload.parse_tires(full.getField("tire_temps")))
+    found = rows.select("i", payload.plain_reading("value").alias("plain"), full.alias("full")).orderBy("i").collect()
+    assert [r["i"] for r in found if r["plain"] is not None] == [0, 1, 2, 3]
+    assert all(r["plain"] == r["full"] for r in found[:4])
