@@ -135,7 +135,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: list, window: int, kept: l
     for whole in batches:
         texts = whole.column("document").field("text").cast(pa.string())
         whole = whole.append_column("text", texts)
-        for batch in slices(iter([whole]), "text"):
+        for batch in slices(iter([whole]), "text", 1 << 20):
             words = split_words(batch.column("text"), LETTERS_DIGITS)
             spans, pairs, lengths = _matches(words, tests)
             document = batch.column("document")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -108,3 +109,15 @@ def test_shards_find_documents_by_key():
     assert (shard.find(keys + 1)[~np.isin(keys + 1, keys)] == -1).all()
     assert shard.ids(7).tolist() == [14, 15]
     assert len(shard.prints) == len(keys)
+
+
+def test_packing_a_large_batch_takes_little_memory(path):
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "text": ["some words, " * 170] * 4000})
+    definition = tokens.read_tokenizer(path)
+    tokens.encoder(definition, 0)
+    tracemalloc.start()
+    pieces = sum(b.num_rows for b in packing._cut(iter([batch]), definition, 1024, 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces >= 4000
+    assert peak < 100 << 20
