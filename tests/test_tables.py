@@ -1,5 +1,8 @@
 """Keyed table lifecycle: create never drops, reset empties, appends match by name, upserts are idempotent."""
 
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pitwall.plans.common import log, read_table
@@ -110,6 +113,37 @@ def test_version_written_during_a_compaction_stays_the_newest(spark, sf001, monk
     assert rows_of_spark(tables.scan(spark, name).where("rpm = -1")) == want
 
 
+def test_compaction_compares_only_keys_that_repeat(spark, sf001, monkeypatch):
+    """The same rows come out if there are too many such keys to tell them apart first."""
+    compared = []
+    latest = tables.latest_per_key
+    monkeypatch.setattr(tables, "latest_per_key", lambda df, *a: compared.append(df.count()) or latest(df, *a))
+    rows = stored_rows(spark, sf001)
+    again = rows.limit(3).withColumn("rpm", F.lit(-1)).localCheckpoint()
+    found = []
+    for most in (tables.MAX_REPEATED_KEYS, 0):
+        monkeypatch.setattr(tables, "MAX_REPEATED_KEYS", most)
+        name, root = fresh_table(spark, "repeats")
+        store(rows, name, root, distinct_keys=True)
+        tables.append(again.union(again), name)
+        compared.clear()
+        tables.compact(spark, name, root)
+        assert compared == [9 if most else rows.count() + 6]
+        assert tables.keys_unique(spark, name)
+        found.append(rows_of_spark(tables.scan(spark, name)))
+    kept = rows.join(again.select("uuid"), "uuid", "left_anti").select(*rows.columns)
+    assert found == [rows_of_spark(kept.union(again))] * 2
+
+
+def test_large_topics_of_a_log_are_read_by_several_tasks(spark, sf001):
+    payload = F.encode(F.concat(*[F.uuid() for _ in range(10)]), "utf-8")
+    big = log(spark, sf001).limit(1).crossJoin(spark.range(20_000)).withColumn("value", payload)
+    folder = fresh_dir(spark, "large_topic")
+    write_log(big.drop("id").coalesce(1), folder, tasks_per_topic=1)
+    (file,) = read_log(spark, folder).inputFiles()
+    assert pq.ParquetFile(unquote(urlparse(file).path)).num_row_groups > 1
+
+
 def test_deletion_takes_all_versions_and_leaves_other_batches(spark, sf001):
     name, root = fresh_table(spark, "deleted")
     tables.create_table(spark, name, root)
