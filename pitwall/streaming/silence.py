@@ -1,9 +1,9 @@
 """Alerts for devices that fall silent, kept right whatever order the log is read in.
 
 A device's records are reduced to *spans*: stretches of broker time without a silence.
-Each micro-batch joins its spans to the stored ones, so the state is as large as the
+Each micro-batch joins its records to the stored spans, so the state is as large as the
 number of silences, not of records.  A late record can close a silence, which withdraws
-its alert.  Both tables are keyed, and a retried batch starts from what was there before it.
+its alert.  A retried batch starts from what was there before it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pitwall.streaming.runner import await_completion, writer_id_for
 SILENCE_SECONDS = 300
 _SILENCE_US = SILENCE_SECONDS * MICROS_PER_SECOND
 
-#: A span that a longer one has taken in stays as a row with ``gone`` set.
+#: Rows are only added: a span that has grown is stored again, and its older, shorter rows stay true.
+#: So no row is ever ``gone``; the column is there for tables that were created with it.
 SPAN_SCHEMA = (
     T.StructType().add("span_key", "string").add("id", "integer").add("first_us", "long").add("last_us", "long").add("gone", "boolean")
 )
@@ -33,62 +34,65 @@ ALERT_SCHEMA = (
 )
 
 
-def spans(times: DataFrame) -> DataFrame:
-    """Join ``(id, first_us, last_us)`` rows of a device that no silence separates.
+def heard(records: DataFrame) -> DataFrame:
+    """Log records as ``(id, first_us, last_us)`` pieces of broker time, each as short as its one record."""
+    rows = records.select(payload.parse_payload("value").getField("id").alias("id"), F.unix_micros("timestamp").alias("_us"))
+    return rows.select("id", F.col("_us").alias("first_us"), F.col("_us").alias("last_us"))
+
 
-    Rows without a device only tell how far the log has come; they become one span.
+def spans(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Join ``(id, first_us, last_us)`` pieces of a device that no silence separates; pieces may overlap.
+
+    ``next_us`` is when the device's next span begins, and ``known`` tells whether ``stored`` has the span as it is.
+    Pieces without a device only tell how far the log has come; they become one span.  Those without a time tell nothing.
     """
+    length = F.col("last_us") - F.col("first_us")
+    pieces = stored.select("id", "first_us", "last_us", length.alias("_stored")).unionByName(
+        new.select("id", "first_us", "last_us", F.lit(None).cast("long").alias("_stored"))
+    )
+    joined = [F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.max("_stored").alias("_stored")]
+    # Pieces that begin within one such stretch can't have a silence between them.
+    stretch = F.floor(F.col("first_us") / F.lit(_SILENCE_US)).alias("_stretch")
+    pieces = pieces.where(F.col("first_us").isNotNull()).groupBy("id", stretch).agg(*joined)
+
     order = Window.partitionBy("id").orderBy("first_us", "last_us")
     reached = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("id").isNotNull() & (F.col("first_us") > F.col("_reached") + _SILENCE_US)
-    marked = times.withColumn("_reached", reached).withColumn("_opens", F.coalesce(opens, F.lit(False)).cast("int"))
+    marked = pieces.withColumn("_reached", reached).withColumn("_opens", F.coalesce(opens, F.lit(False)).cast("int"))
     found = marked.withColumn("_span", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    found = found.groupBy("id", "_span").agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
-    return found.select(F.concat_ws("/", "id", "first_us").alias("span_key"), "id", "first_us", "last_us", F.lit(False).alias("gone"))
-
-
-def heard(records: DataFrame) -> DataFrame:
-    """Spans of log records, which are first reduced to one row per device and five minutes of broker time."""
-    rows = records.select(payload.parse_payload("value").getField("id").alias("id"), F.unix_micros("timestamp").alias("_us"))
-    # Records within one such stretch can't have a silence between them.
-    stretch = F.floor(F.col("_us") / F.lit(_SILENCE_US)).alias("_stretch")
-    return spans(rows.groupBy("id", stretch).agg(F.min("_us").alias("first_us"), F.max("_us").alias("last_us")).drop("_stretch"))
+    found = found.groupBy("id", "_span").agg(*joined)
+    # No stored piece is longer than the span that holds it, and one as long is the span itself.
+    known = F.coalesce(F.col("_stored") == length, F.lit(False)).alias("known")
+    following = F.lead("first_us").over(Window.partitionBy("id").orderBy("_span")).alias("next_us")
+    return found.select("id", "first_us", "last_us", following, known)
 
 
 def silences(current: DataFrame) -> DataFrame:
     """The alerts that follow from all current spans: the end of each span that another record is far enough from."""
     clock = current.agg(F.max("last_us")).first()[0]
-    resumed = F.lead("first_us").over(Window.partitionBy("id").orderBy("first_us"))
-    ended = current.where(F.col("id").isNotNull()).withColumn("_resumed", resumed)
-    ended = ended.where(F.col("_resumed").isNotNull() | (F.col("last_us") + _SILENCE_US < F.lit(clock)))
+    ended = current.where(F.col("id").isNotNull())
+    ended = ended.where(F.col("next_us").isNotNull() | (F.col("last_us") + _SILENCE_US < F.lit(clock)))
     return ended.select(
         F.concat_ws("/", "id", "last_us").alias("alert_key"), "id", F.timestamp_micros("last_us").alias("silent_since"),
-        F.timestamp_micros("_resumed").alias("resumed_at"), F.lit(False).alias("gone"),
+        F.timestamp_micros("next_us").alias("resumed_at"), F.lit(False).alias("gone"),
     )
 
 
-def _write_changes(old: DataFrame, new: DataFrame, name: str, key: str, writer: str, batch_id: int) -> None:
-    """Write the rows of ``new`` that differ from ``old``, and those that only ``old`` has as gone."""
-    found = tables.changes(old, new, key).withColumn("gone", F.col("change") == "delete")
-    tables.append(materialize(found.drop("change"), "changed"), name, writer_id=writer, batch_id=batch_id)
-
-
 def silence_sink(state: str, alerts: str, checkpoint: str):
     """A ``foreachBatch`` function that keeps the spans in table ``state`` and the alerts in table ``alerts`` up to date."""
     writer = writer_id_for(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = materialize(heard(batch), "heard")
-        stored = tables.scan_without(spark, state, writer, batch_id, "span_key").where("not gone")
-        ids = new.select(F.col("id").alias("_id")).distinct()
-        touched = materialize(stored.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi"), "touched_spans")
-        times = [rows.select("id", "first_us", "last_us") for rows in (touched, new)]
-        _write_changes(touched, spans(times[0].union(times[1])), state, "span_key", writer, batch_id)
-
-        known = tables.scan_without(spark, alerts, writer, batch_id, "alert_key").where("not gone")
-        now = silences(tables.scan(spark, state, key="span_key").where("not gone"))
-        _write_changes(known, now, alerts, "alert_key", writer, batch_id)
+        stored = tables.rows_without(spark, state, writer, batch_id)
+        current = materialize(spans(stored, heard(batch)), "spans")
+        grown = current.where(~F.col("known")).withColumn("span_key", F.concat_ws("/", "id", "first_us"))
+        tables.append(grown.withColumn("gone", F.lit(False)), state, writer_id=writer, batch_id=batch_id)
+
+        # Alerts that no longer follow from the spans are written as gone.
+        raised = tables.scan_without(spark, alerts, writer, batch_id, "alert_key").where("not gone")
+        changed = tables.changes(raised, silences(current), "alert_key").withColumn("gone", F.col("change") == "delete")
+        tables.append(materialize(changed.drop("change"), "changed"), alerts, writer_id=writer, batch_id=batch_id)
 
     return handle
 

@@ -10,7 +10,7 @@ from pitwall.plans.ingest_jobs import fresh_table
 from pitwall.schemas import ENVELOPE_SCHEMA
 from pitwall.sources import tables
 from pitwall.sources.topic_log import write_log
-from pitwall.sources.workspace import fresh_dir
+from pitwall.sources.workspace import fresh_dir, materialize
 from pitwall.streaming import silence
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -20,7 +20,7 @@ RECORDS = [(1, 0), (1, 300), (1, 601), (1, 601), (2, 10), (2, 900), (None, 950),
 
 def records(spark, chosen):
     rows = [
-        (None, json.dumps({"id": device} if device else {}).encode(), "t", 0, n, START + timedelta(seconds=second), 0)
+        (None, json.dumps({"id": device} if device else {}).encode(), "t", 0, n, None if second is None else START + timedelta(seconds=second), 0)
         for n, (device, second) in enumerate(chosen)
     ]
     return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
@@ -73,3 +73,32 @@ def test_an_empty_batch_gives_no_alert(spark):
     silence.create_silence_tables(spark, state, alerts)
     silence.silence_sink(state[0], alerts[0], "checkpoint")(records(spark, []), 0)
     assert alerts_of(spark, alerts[0]) == []
+
+
+def test_a_batch_reads_stored_spans_and_alerts_once(spark, monkeypatch):
+    state, alerts = fresh_table(spark, "spans"), fresh_table(spark, "alerts")
+    silence.create_silence_tables(spark, state, alerts)
+    handle = silence.silence_sink(state[0], alerts[0], "checkpoint")
+    handle(records(spark, RECORDS[:6]), 0)
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(silence, "materialize", noted)
+    handle(records(spark, RECORDS[6:]), 1)
+    scans = [line for plan in plans for line in plan.splitlines() if "Scan parquet" in line]
+    assert [sum(name.split(".")[-1] in line for line in scans) for name in (state[0], alerts[0])] == [1, 1]
+
+
+def test_only_spans_that_grew_are_stored(spark):
+    state, alerts = fresh_table(spark, "spans"), fresh_table(spark, "alerts")
+    silence.create_silence_tables(spark, state, alerts)
+    handle = silence.silence_sink(state[0], alerts[0], "checkpoint")
+    handle(records(spark, [(1, 0), (1, 200), (1, 900), (2, 0), (None, 0)]), 0)
+    # Device 1 is heard within a span, device 2 later than its span, and two records have no broker time.
+    handle(records(spark, [(1, 100), (2, 250), (2, 250), (2, None), (3, None)]), 1)
+    second = tables.rows_without(spark, state[0], silence.writer_id_for("checkpoint"), 0).collect()
+    assert [(r["id"], r["last_us"] - r["first_us"]) for r in second] == [(2, 250_000_000)]
+    assert [r[0] for r in alerts_of(spark, alerts[0])] == [1, 2]
