gear_shift_events: parse each payload once, before rows are filtered

Symptom: nearly all of the job's CPU time went into one stage, which reads and parses the log.
Evidence: the plan held twelve JSON reads inside that stage's filter besides the parse itself. Spark filters rows before it computes their columns, so each condition on device, gear or time parsed the payload again.
Fix: the job stores its parsed rows anyway; now it stores them first and filters the stored columns. timed() takes the name of such a stage. Rows without a device, time or gear are therefore stored too, and dropped on reading.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 598 s, shuffle 1.68 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 104 -> 35 s, peak JVM execution memory of a task 235 -> 205 MB; at 6 GB of input CPU 6120 -> 2532 s, shuffle 10.07 -> 4.42 GB, spill 0.73 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 121 -> 47 s, peak JVM execution memory of a task 3121 -> 488 MB; with hot keys, at 1 GB of input CPU 1156 -> 650 s, shuffle 1.68 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 80 -> 36 s, peak JVM execution memory of a task 235 -> 205 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.timetext import reading_time
 from pitwall.operators.ingest import distinct_records, ingest
 from pitwall.sources.topic_log import keep_topics, read_log, subscribed_topics
+from pitwall.sources.workspace import materialize
 
 LOG_TABLE = "topic_log"
 
@@ -61,9 +62,17 @@ def ingested(
     return ingest_log(subscribed_log(spark, data_dir, group), log_id, keep, columns, collapse)
 
 
-def timed(df: DataFrame, text: str = "timestamp", out: str = "reading_time") -> DataFrame:
-    """Rows with a strictly well-formed reading time and a device id; adds ``reading_time``."""
-    return df.withColumn(out, reading_time(F.col(text))).where(F.col(out).isNotNull() & F.col("id").isNotNull())
+def timed(df: DataFrame, text: str = "timestamp", out: str = "reading_time", stage: str | None = None) -> DataFrame:
+    """Rows with a strictly well-formed reading time and a device id; adds ``reading_time``.
+
+    Spark filters rows before it computes their columns, so over parsed payloads every condition
+    parses each payload again.  A job that stores its rows anyway names that ``stage``: then all
+    rows are parsed once and stored, and conditions apply to the stored columns.
+    """
+    rows = df.withColumn(out, reading_time(F.col(text)))
+    if stage:
+        rows = materialize(rows, stage)
+    return rows.where(F.col(out).isNotNull() & F.col("id").isNotNull())
 
 
 # Reference answers in DuckDB SQL over the tables registered as views by name.  The

@@ -182,13 +182,12 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gear_shift_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gear change in each device's reading sequence (ordered by reading time, then uuid)."""
-    rows = timed(ingested(spark, data_dir, columns=["id", "timestamp", "gear"], collapse=False))
     # A repeat of a record is an identical row right next to it in the order, so it
     # never differs from its predecessor and adds no event; no collapse is needed.
-    t = materialize(
-        rows.where(F.col("gear").isNotNull()).select("id", "uuid", "gear", F.unix_micros("reading_time").alias("_us")),
-        "gears",
-    )
+    rows = ingested(spark, data_dir, columns=["id", "timestamp", "gear"], collapse=False)
+    # The time takes the place of its text, so that only the time is stored.
+    stored = timed(rows, out="timestamp", stage="gears").where(F.col("gear").isNotNull())
+    t = stored.select("id", "uuid", "gear", F.unix_micros("timestamp").alias("_us"))
     prev = previous_row(with_slices(t, "id", "_us", ROWS_PER_BUCKET), ["id"], ["_us", "uuid"], ["gear"], F.col(SLICE))
     return prev.where(F.col("prev_gear").isNotNull() & (F.col("prev_gear") != F.col("gear"))).select(
         "uuid",

@@ -2,7 +2,8 @@
 
 import pytest
 
-from pitwall.plans import device_jobs, ingest_jobs, log_jobs, model_jobs, publish_jobs, store_jobs
+from pitwall.plans import common, device_jobs, ingest_jobs, log_jobs, model_jobs, publish_jobs, store_jobs
+from pitwall.sources.workspace import materialize
 
 JOBS = [
     ingest_jobs.batch_preview, ingest_jobs.redelivery_dedup, ingest_jobs.ingest_reconciliation,
@@ -23,3 +24,18 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "Map
 def test_plan_is_jvm_only_without_cartesian_joins(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan]
+
+
+def test_gear_shifts_parse_each_payload_once(spark, sf001, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    for module in (common, device_jobs):
+        monkeypatch.setattr(module, "materialize", noted, raising=False)
+    device_jobs.gear_shift_events(spark, sf001)
+    parsing = [line for plan in plans for line in plan.splitlines() if "from_json" in line]
+    # One step reads plain payloads, the next one all others.
+    assert len(parsing) == 2 and not [line for line in parsing if "Filter" in line]
