@@ -27,19 +27,23 @@ def with_slices(df: DataFrame, key: str, order: str, target_rows: int = 2_000_00
 
     Only keys with more rows than that are cut, at quantiles of their own rows, so neither
     outliers nor bursts of any key change how many rows a slice holds.  Rows with equal
-    ``order`` share a slice.  The cut points number about one per ``target_rows`` rows of ``df``.
+    ``order`` share a slice.  The cut points number about one per ``target_rows`` rows of ``df``,
+    so they are sent to every task, and the rows stay where they are.
     """
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
     largest = counts.agg(F.max("_n")).first()[0] or 0
+    if largest <= target_rows:
+        return df.withColumn(SLICE, F.lit(0))
     quantiles = max(QUANTILES, QUANTILES_PER_SLICE * -(-largest // target_rows))
     shares = [i / quantiles for i in range(1, quantiles)]
-    cuts = df.select(key, order).join(counts.where(F.col("_n") > target_rows), key).groupBy(key, "_n").agg(
+    busy = F.broadcast(counts.where(F.col("_n") > target_rows))
+    cuts = df.select(key, order).join(busy, key).groupBy(key, "_n").agg(
         F.percentile_approx(order, shares, 10 * quantiles).alias("_q")
     )
     step = F.greatest(F.lit(1), F.floor(F.lit(quantiles * target_rows) / F.col("_n")))
     cuts = cuts.select(key, F.filter("_q", lambda _, i: (i + 1) % step == 0).alias("_cuts"))
     below = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
-    return df.join(cuts, key, "left").withColumn(
+    return df.join(F.broadcast(cuts), key, "left").withColumn(
         SLICE, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(below)
     ).drop("_cuts")
 
@@ -51,12 +55,12 @@ def numbered(df: DataFrame, key: str, order: list[str], out: str, target_rows: i
     """
     sliced = with_slices(df, key, order[0], target_rows)
     earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    before = sliced.groupBy(key, SLICE).agg(F.count("*").alias("_n")).select(
-        key, SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
+    before = sliced.groupBy(key, SLICE).agg(F.count("*").alias("_n")).select(key, SLICE, F.sum("_n").over(earlier).alias("_before"))
+    # Only later slices have rows before them, and there are as few of those as cut points.
+    before = F.broadcast(before.where(F.col(SLICE) > 0))
     place = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(*order))
-    return sliced.withColumn("_at", place).join(before, [key, SLICE]).withColumn(
-        out, F.col("_before") + F.col("_at") - 1
+    return sliced.withColumn("_at", place).join(before, [key, SLICE], "left").withColumn(
+        out, F.coalesce("_before", F.lit(0)) + F.col("_at") - 1
     ).drop(SLICE, "_at", "_before")
 
 

@@ -9,6 +9,7 @@ from pitwall.operators import sequence
 from pitwall.operators.aggregates import exact_median
 from pitwall.operators.sequence import (
     SLICE,
+    numbered,
     previous_row,
     previous_value,
     running_max_from_start,
@@ -99,3 +100,25 @@ def test_device_reports_are_the_same_for_any_slice_size(spark, sf001, monkeypatc
     whole = [rows_of_spark(report(spark, sf001)) for report in reports]
     monkeypatch.setattr(device_jobs, "ROWS_PER_BUCKET", 20)
     assert [rows_of_spark(report(spark, sf001)) for report in reports] == whole
+
+
+def _exchanges(df) -> int:
+    """How often the rows themselves are shuffled; tables joined to them are on the other side of the plan."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if "AdaptiveSparkPlan" in plan.getClass().getName() else plan
+    found = 0
+    while plan.children().size():
+        found += plan.nodeName() == "Exchange"
+        plan = plan.children().head()
+    return found
+
+
+def test_rows_stay_where_they_are_to_be_cut_and_move_once_to_be_numbered(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k")  # null for a third of the rows
+    rows = spark.range(3000).select(key, F.col("id").alias("t"))
+    for target, most in ((200, 300), (5000, 1000)):
+        sliced = with_slices(rows, "k", "t", target)
+        assert _exchanges(sliced) == 0
+        assert _exchanges(numbered(rows.where("k is not null"), "k", ["t"], "n", target)) == 1
+        sizes = {(r["k"], r[SLICE]): r["count"] for r in sliced.groupBy("k", SLICE).count().collect()}
+        assert sizes.pop((None, 0)) == 1000 and sum(sizes.values()) == 2000 and max(sizes.values()) <= most
