@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from pitwall.functions import payload
 from pitwall.functions.timetext import is_iso_micros, reading_time
+from pitwall.operators.ingest import first_copies
 from pitwall.operators.sequence import numbered
 from pitwall.plans.common import READING_US_SQL, log, parsed_rows_sql, read_table
 from pitwall.plans.ingest_jobs import REDELIVERY_DEDUP_SQL, fresh_table, redelivery_dedup
-from pitwall.schemas import ALL_CHANNELS, COORDINATES, ENVELOPE_SCHEMA, KEY_COLUMN, READING_COLUMNS
+from pitwall.schemas import ALL_CHANNELS, ENVELOPE_SCHEMA, KEY_COLUMN, READING_COLUMNS
 from pitwall.sources import tables
 from pitwall.sources.topic_log import write_log
 from pitwall.sources.workspace import fresh_dir, materialize
@@ -90,12 +91,13 @@ def rerouted(log: DataFrame, devices: DataFrame) -> DataFrame:
     Repeats of a record collapse; redeliveries at other offsets stay.
     """
     routes = devices.where(F.col("topic").isNotNull()).select("device_id", F.col("topic").alias("_route"))
-    records = log.dropDuplicates(list(COORDINATES)).withColumnsRenamed({"topic": "source_topic", "offset": "source_offset"})
+    records = log.withColumnsRenamed({"topic": "source_topic", "offset": "source_offset"})
     records = records.withColumn("_device", payload.parse_payload("value").getField("id").cast("long"))
     moved = records.join(routes, F.col("_device") == F.col("device_id"), "left").withColumn(
         "_place", F.struct(F.coalesce("_route", "source_topic").alias("topic"), "partition")
     )
-    kept = materialize(moved.withColumn("_us", F.unix_micros("timestamp")).drop("_device", "device_id", "_route"), "routed")
+    routed = materialize(moved.withColumn("_us", F.unix_micros("timestamp")).drop("_device", "device_id", "_route"), "routed")
+    kept = first_copies(routed, ["source_topic", "partition", "source_offset"])
     found = numbered(kept, "_place", ["_us", "source_topic", "source_offset"], "offset")
     return found.withColumn("topic", F.col("_place.topic")).select(*REROUTED_COLUMNS)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import ingest
 from pitwall.operators.sequence import numbered
 from pitwall.plans import curation_jobs, device_jobs, ingest_jobs, upkeep_jobs
 from pitwall.plans.common import log, read_table
@@ -64,6 +65,17 @@ def test_rerouting_again_changes_nothing(spark, sf001):
     assert once.count() == log(spark, sf001).select("topic", "partition", "offset").distinct().count()
 
 
+def test_only_repeated_records_are_shuffled_to_keep_one_of_each(spark, monkeypatch):
+    made = [("a", 0, 0, "x"), ("a", 0, 0, "x"), ("a", 0, 1, "x"), ("a", 1, 0, "x"), ("b", 0, 0, None), (None, 0, 0, "y"), (None, 0, 0, "y")]
+    rows = spark.createDataFrame(made, "topic string, partition int, offset long, value string")
+    kept = ingest.first_copies(rows, ["topic", "partition", "offset"])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_spark(kept) == rows_of_spark(rows.distinct())
+    monkeypatch.setattr(ingest, "MAX_REPEATED", 1)
+    assert rows_of_spark(ingest.first_copies(rows, ["topic", "partition", "offset"])) == rows_of_spark(rows.distinct())
+    assert ingest.first_copies(rows.limit(0), ["topic", "partition", "offset"]).count() == 0
+
+
 def test_numbers_have_no_gaps_across_slices(spark):
     rows = spark.range(5000).select(F.when(F.col("id") % 10 == 0, "b").otherwise("a").alias("k"), (F.col("id") * 7 % 5000).alias("t"))
     got = numbered(rows, "k", ["t"], "n", target_rows=300).orderBy("k", "t").collect()
